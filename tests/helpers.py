@@ -54,18 +54,33 @@ def norm_rows(rows, digits: int = 6):
     return [tuple(_norm(v, digits) for v in r) for r in rows]
 
 
-def assert_same_bag(actual_rows, expected_rows, digits: int = 6, ordered: bool = False):
-    a = norm_rows(actual_rows, digits)
-    e = norm_rows(expected_rows, digits)
-    if ordered:
-        assert a == e
-        return
-    ca, ce = Counter(a), Counter(e)
-    if ca != ce:
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float)
+                 else (2, str(v)) for v in row)
+
+
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_bag(actual_rows, expected_rows, digits: int = 6, ordered: bool = False,
+                    rel: float = 1e-9):
+    """Equal as bags (or lists when `ordered`); floats compare within `rel`."""
+    a = norm_rows(actual_rows, 15)
+    e = norm_rows(expected_rows, 15)
+    assert len(a) == len(e), f"{len(a)} rows against {len(e)} expected"
+    if not ordered:
+        a, e = sorted(a, key=_key), sorted(e, key=_key)
+    bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, rel)]
+    if bad:
+        ca, ce = Counter(norm_rows(a, digits)), Counter(norm_rows(e, digits))
         extra = list((ca - ce).items())[:5]
         missing = list((ce - ca).items())[:5]
-        raise AssertionError(f"bags differ: {len(a)} vs {len(e)} rows; "
-                             f"extra {extra}; missing {missing}")
+        raise AssertionError(f"{len(bad)} rows differ; extra {extra}; missing {missing}")
 
 
 def spark_rows(df, columns=None):
