@@ -200,3 +200,26 @@ def _numbered(top: DataFrame, cols: list[str]) -> DataFrame:
     from pyspark.sql.types import IntegerType, StructField, StructType
     full = StructType([StructField("position", IntegerType())] + list(schema.fields))
     return spark.createDataFrame(data, full)
+
+
+MART_RECORD_SCHEMA = (
+    "run_id string, source_table string, mart_table string, rows_in_source bigint, "
+    "rows_in_mart bigint, dropped_rows bigint, created_at_utc string"
+)
+
+
+def run_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refresh-log row written as a mart run record (JSON Lines), then
+    read back from the written files."""
+    from martkit.session import join, work_dir
+    from martkit.sources.reports import mart_records, write_run_metrics
+
+    path = join(work_dir(spark, "run_records"), "mart_runs")
+    write_run_metrics(mart_records(refresh_log(spark, data_dir)), path, mode="overwrite")
+    return spark.read.schema(MART_RECORD_SCHEMA).json(path)
+
+
+RUN_METRICS_JSON_SQL = (
+    "SELECT run_id, source_table, mart_table, rows_in_source, rows_in_mart, dropped_rows, "
+    "strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS created_at_utc FROM dm_refresh_log"
+)

@@ -51,6 +51,15 @@ def join(base: str, *parts: str) -> str:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the file system that holds it
+    (local, HDFS, object store) through Hadoop's FileSystem API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def local_path(path: str) -> str:
     """A file: URI or plain path as a local file-system path."""
     if path.startswith("file:"):

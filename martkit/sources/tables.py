@@ -12,9 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from martkit.session import join
+from martkit.session import join, path_exists
 
 
 class SchemaMismatchError(ValueError):
@@ -41,11 +40,7 @@ class ParquetStore:
         return join(self.root, table)
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
