@@ -62,30 +62,29 @@ _WHOLE = 4503599627370496.0
 
 def round_half_away(col: Column | str, places: int = 0) -> Column:
     """Round a double to `places` decimals, halves away from zero, judged on
-    the double's exact binary value.
-
-    Spark's `round` first turns the double into its shortest decimal text,
-    so 0.12345 (really 0.1234499999...) would round up. Here the midpoint
-    test is exact. For whole numbers, |x| - floor(|x|) is exact. Otherwise
-    |x| * 2 * 10**places is split into a rounded product and its exact error
-    term (Dekker's two-product) and the sign of (product - midpoint) + error
-    decides. NULL, NaN and infinities pass through. Pass a column reference
-    rather than a large expression: the input is referenced several times.
+    the double's exact binary value. NULL, NaN and infinities pass through.
+
+    Spark's `round` works on the double's shortest decimal text. At 0 places
+    that is exact: a half n + 0.5 is itself a double, so the text lies on the
+    same side of it as the value. At 1 or more places the midpoints are not
+    doubles (0.12345 is really 0.1234500000000000041...), so the midpoint
+    test is done exactly: |x| * 2 * 10**places is split into a rounded
+    product and its exact error term (Dekker's two-product) and the sign of
+    (product - midpoint) + error decides. That form references its input
+    several times, so pass a column reference rather than a large expression.
     """
     x = _col(col).cast("double")
-    a = F.abs(x)
     if places == 0:
-        whole = F.floor(a).cast("double")
-        magnitude = whole + F.when(a - whole >= F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))
-    else:
-        scale = float(10**places)
-        two_scale = F.lit(2.0 * scale)
-        whole = F.floor(a * F.lit(scale)).cast("double")
-        product = a * two_scale
-        gamma = a * F.lit(_SPLIT)
-        a_hi = gamma - (gamma - a)
-        error = (a_hi * two_scale - product) + (a - a_hi) * two_scale
-        diff = (product - (F.lit(2.0) * whole + F.lit(1.0))) + error
-        magnitude = (whole + F.when(diff >= 0, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(scale)
+        return F.round(x, 0)
+    a = F.abs(x)
+    scale = float(10**places)
+    two_scale = F.lit(2.0 * scale)
+    whole = F.floor(a * F.lit(scale)).cast("double")
+    product = a * two_scale
+    gamma = a * F.lit(_SPLIT)
+    a_hi = gamma - (gamma - a)
+    error = (a_hi * two_scale - product) + (a - a_hi) * two_scale
+    diff = (product - (F.lit(2.0) * whole + F.lit(1.0))) + error
+    magnitude = (whole + F.when(diff >= 0, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(scale)
     passthrough = x.isNull() | F.isnan(x) | (a >= F.lit(_WHOLE / 10**places))
     return F.when(passthrough, x).otherwise(F.signum(x) * magnitude)

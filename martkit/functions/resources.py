@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martkit.functions.numbers import round_half_away
-
-_NUMBER = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
 # Binary memory suffixes and their factor to MiB; a bare number is bytes.
 MEMORY_SUFFIX_TO_MIB = {
@@ -28,16 +25,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _plain_decimal(text: Column) -> Column:
+    """True for digits with at most one '.', and at least one digit.
+
+    String built-ins instead of a regular expression: these conversions run
+    once per reading, and `translate` is a single pass over a short string.
+    """
+    rest = F.translate(text, "0123456789", "")
+    return (F.length(text) > F.length(rest)) & ((rest == "") | (rest == "."))
+
+
 def cpu_millicores(col: Column | str, default: int = 1000) -> Column:
     """'825m' is 825, '1.5' is 1500, '' or NULL is `default`; other text is
     NULL. Rounded to a whole number, halves away from zero."""
     text = _col(col)
-    milli = F.regexp_extract(text, rf"^{_NUMBER}m$", 1)
-    cores = F.regexp_extract(text, rf"^{_NUMBER}$", 1)
+    milli = F.endswith(text, F.lit("m"))
+    body = text.substr(F.lit(1), F.length(text) - 1)
     value = (
         F.when(text.isNull() | (text == ""), F.lit(float(default)))
-        .when(milli != "", round_half_away(milli.cast("double"), 0))
-        .when(cores != "", round_half_away(cores.cast("double") * F.lit(1000.0), 0))
+        .when(milli & _plain_decimal(body), F.round(body.cast("double"), 0))
+        .when(~milli & _plain_decimal(text), F.round(text.cast("double") * F.lit(1000.0), 0))
     )
     return value.cast("bigint")
 
@@ -47,16 +54,14 @@ def memory_mib(col: Column | str, default: int = 1024) -> Column:
     NULL is `default`; an unknown suffix such as the decimal 'M' is NULL.
     Suffixes are case-sensitive. Rounded whole, halves away from zero."""
     text = _col(col)
-    pattern = rf"^{_NUMBER}(Ki|Mi|Gi|Ti)?$"
-    number = F.regexp_extract(text, pattern, 1)
-    suffix = F.regexp_extract(text, pattern, 3)
-    base = number.cast("double")
+    suffix = F.substring(text, -2, 2)
+    has_suffix = suffix.isin(*MEMORY_SUFFIX_TO_MIB)
+    body = F.when(has_suffix, text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
+    number = body.cast("double")
+    factor = F.when(~has_suffix, F.lit(1.0 / BYTES_PER_MIB))
+    for name, f in MEMORY_SUFFIX_TO_MIB.items():
+        factor = factor.when(suffix == name, F.lit(f))
     value = F.when(text.isNull() | (text == ""), F.lit(float(default))).when(
-        (number != "") & (suffix == ""),
-        round_half_away(base / F.lit(BYTES_PER_MIB), 0),
+        _plain_decimal(body), F.round(number * factor, 0)
     )
-    for name, factor in MEMORY_SUFFIX_TO_MIB.items():
-        value = value.when(
-            (number != "") & (suffix == name), round_half_away(base * F.lit(factor), 0)
-        )
     return value.cast("bigint")

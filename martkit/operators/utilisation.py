@@ -20,6 +20,11 @@ from martkit.functions.resources import cpu_millicores, memory_mib
 # Default time slice used to split one pod's readings over several tasks.
 HOUR_NS = 3_600_000_000_000
 
+# Exact packing of (time offset, counter) for the per-slice maximum.
+_PACKED = "decimal(38,0)"
+_TWO_64 = "18446744073709551616"
+_TWO_63 = "9223372036854775808"
+
 FIRST = "first"
 CLOCK = "clock"
 RESET = "reset"
@@ -51,18 +56,25 @@ def reading_steps(
     base = readings.withColumn("_slice", F.floor(F.col(time) / F.lit(slice_ns)))
     base = base.withColumn("_carried", F.lit(False))
 
-    # Last reading of each (pod, slice), moved to the pod's next non-empty slice.
-    tails = base.groupBy(*keys, "_slice").agg(
-        F.max(F.struct(*[F.col(c) for c in order])).alias("_tail")
-    )
+    # Last reading of each (pod, slice), moved to the pod's next non-empty
+    # slice. Only its time and counter matter to the next reading, so the
+    # pair is packed into one exact decimal, (time offset in slice) * 2**64 +
+    # (counter + 2**63), whose max a hash aggregate finds without sorting.
+    offset = (F.col(time) - F.col("_slice") * F.lit(slice_ns)).cast(_PACKED)
+    packed = offset * F.lit(_TWO_64).cast(_PACKED) + (
+        F.col(counter).cast(_PACKED) + F.lit(_TWO_63).cast(_PACKED))
+    tails = base.groupBy(*keys, "_slice").agg(F.max(packed.cast(_PACKED)).alias("_tail"))
     by_pod = Window.partitionBy(*keys).orderBy("_slice")
+    tail_offset = F.floor(F.col("_tail") / F.lit(_TWO_64).cast(_PACKED))
+    tail_counter = F.col("_tail") - tail_offset * F.lit(_TWO_64).cast(_PACKED) - F.lit(_TWO_63).cast(_PACKED)
     carried = (
         tails.withColumn("_next", F.lead("_slice").over(by_pod))
         .where(F.col("_next").isNotNull())
         .select(
             *keys,
             F.col("_next").alias("_slice"),
-            *[F.col(f"_tail.{c}").alias(c) for c in order],
+            (F.col("_slice") * F.lit(slice_ns) + tail_offset.cast("bigint")).alias(time),
+            tail_counter.cast("bigint").alias(counter),
         )
         .withColumn("_carried", F.lit(True))
     )
@@ -129,17 +141,30 @@ def rate_rejections(readings: DataFrame, slice_ns: int = HOUR_NS) -> DataFrame:
 BYTES_PER_MIB = 1048576.0
 
 
+def with_requests(readings: DataFrame, cpu_default: int = 1000,
+                  memory_default: int = 1024) -> DataFrame:
+    """Convert the request text to whole millicores and MiB (a narrow
+    projection: done before any shuffle, it also makes the shuffled rows
+    two longs narrower than the two strings it replaces)."""
+    return readings.withColumns({
+        "cpu_alloc_millicores": cpu_millicores("cpu_request", cpu_default),
+        "memory_alloc_mib": memory_mib("memory_request", memory_default),
+    }).drop("cpu_request", "memory_request")
+
+
 def sample_utilisation(samples: DataFrame, cpu_default: int = 1000,
                        memory_default: int = 1024) -> DataFrame:
     """Per rate sample: use rounded to 3 places, requests converted to whole
     millicores and MiB, and use as a percentage of request (2 places; NULL
-    for a zero or unknown request, may exceed 100)."""
+    for a zero or unknown request, may exceed 100). Samples whose requests
+    are already converted (`with_requests`) keep them."""
+    if "cpu_alloc_millicores" not in samples.columns:
+        samples = with_requests(samples, cpu_default, memory_default)
     converted = samples.select(
         "app", "pod", "tick", "time_ns",
         F.col("cpu_millicores").alias("_cpu"),
         (F.col("memory_bytes") / F.lit(BYTES_PER_MIB)).alias("_mem"),
-        cpu_millicores("cpu_request", cpu_default).alias("cpu_alloc_millicores"),
-        memory_mib("memory_request", memory_default).alias("memory_alloc_mib"),
+        "cpu_alloc_millicores", "memory_alloc_mib",
     ).select(
         "app", "pod", "tick", "time_ns",
         round_half_away("_cpu", 3).alias("cpu_millicores"),
@@ -160,6 +185,16 @@ def sample_utilisation(samples: DataFrame, cpu_default: int = 1000,
     )
 
 
+def utilisation_report(readings: DataFrame, slice_ns: int = HOUR_NS) -> DataFrame:
+    """Raw readings to per-app utilisation: requests converted in the scan
+    stage, rates by one windowed pass, then two aggregations."""
+    prepared = with_requests(readings.select(
+        "app", "pod", "tick", "time_ns", "cpu_usage_ns", "memory_bytes", "cpu_request",
+        "memory_request"))
+    samples = counter_rate(prepared, slice_ns=slice_ns)
+    return utilisation_summary(tick_utilisation(sample_utilisation(samples)))
+
+
 def tick_utilisation(
     samples: DataFrame,
     group: Sequence[str] = ("app", "tick"),

@@ -108,7 +108,7 @@ RATE_REJECTIONS_SQL = (
 
 def sample_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rate sample: rounded use, converted requests and percentages."""
-    return util.sample_utilisation(util.counter_rate(readings(spark, data_dir)))
+    return util.sample_utilisation(util.counter_rate(util.with_requests(readings(spark, data_dir))))
 
 
 _UTIL_SQL = (
@@ -161,9 +161,7 @@ UTILISATION_SUMMARY_SQL = _TICKS_SQL + _SUMMARY_SELECT
 
 def utilisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings to per-app utilisation: rates, conversions, ticks, summary."""
-    return util.utilisation_summary(
-        util.tick_utilisation(util.sample_utilisation(util.counter_rate(readings(spark, data_dir))))
-    )
+    return util.utilisation_report(readings(spark, data_dir))
 
 
 UTILISATION_REPORT_SQL = UTILISATION_SUMMARY_SQL
