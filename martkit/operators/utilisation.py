@@ -25,6 +25,10 @@ _PACKED = "decimal(38,0)"
 _TWO_64 = "18446744073709551616"
 _TWO_63 = "9223372036854775808"
 
+# Order of one pod's readings after (time, counter): readings equal on both
+# are ordered by these, so the one that yields the sample is always the same.
+TIE_BREAK = ("memory_bytes", "tick", "cpu_request", "memory_request")
+
 FIRST = "first"
 CLOCK = "clock"
 RESET = "reset"
@@ -36,12 +40,12 @@ def reading_steps(
     keys: Sequence[str] = ("app", "pod"),
     time: str = "time_ns",
     counter: str = "cpu_usage_ns",
-    tie_break: Sequence[str] = ("memory_bytes",),
+    tie_break: Sequence[str] = TIE_BREAK,
     slice_ns: int = HOUR_NS,
 ) -> DataFrame:
     """Every reading with its predecessor's time and counter, and its class.
 
-    Readings are ordered per pod by (time, counter, *tie_break). A pod may
+    Readings are ordered per pod by (time, counter, *tie_break); NULLs first. A pod may
     hold a large share of all readings (one driver alive for a year), so the
     window runs per (pod, time slice) rather than per pod: each slice gets
     the last reading of the pod's previous non-empty slice as an extra,
@@ -52,7 +56,7 @@ def reading_steps(
     'sample'). A rejected reading still serves as the next one's predecessor.
     """
     keys = list(keys)
-    order = [time, counter, *tie_break]
+    order = [time, counter, *[c for c in tie_break if c in readings.columns]]
     base = readings.withColumn("_slice", F.floor(F.col(time) / F.lit(slice_ns)))
     base = base.withColumn("_carried", F.lit(False))
 
@@ -105,7 +109,7 @@ def counter_rate(
     keys: Sequence[str] = ("app", "pod"),
     time: str = "time_ns",
     counter: str = "cpu_usage_ns",
-    tie_break: Sequence[str] = ("memory_bytes",),
+    tie_break: Sequence[str] = TIE_BREAK,
     slice_ns: int = HOUR_NS,
 ) -> DataFrame:
     """Rate samples: delta counter / elapsed time * 1000 (ns of CPU per ns
@@ -143,13 +147,12 @@ BYTES_PER_MIB = 1048576.0
 
 def with_requests(readings: DataFrame, cpu_default: int = 1000,
                   memory_default: int = 1024) -> DataFrame:
-    """Convert the request text to whole millicores and MiB (a narrow
-    projection: done before any shuffle, it also makes the shuffled rows
-    two longs narrower than the two strings it replaces)."""
+    """Add the requests as whole millicores and MiB. A narrow projection:
+    done before the shuffle, it runs in the scan tasks, wherever they are."""
     return readings.withColumns({
         "cpu_alloc_millicores": cpu_millicores("cpu_request", cpu_default),
         "memory_alloc_mib": memory_mib("memory_request", memory_default),
-    }).drop("cpu_request", "memory_request")
+    })
 
 
 def sample_utilisation(samples: DataFrame, cpu_default: int = 1000,

@@ -171,10 +171,13 @@ def sampled_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def training_projection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project_training(typed_mart(spark, data_dir), NUTRITION, MART_TABLE)
+
+
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 10 % Bernoulli sample of the training projection."""
-    rows = project_training(typed_mart(spark, data_dir), NUTRITION, MART_TABLE)
-    return sample_rows(rows, 0.1, SEED)
+    return sample_rows(training_projection_rows(spark, data_dir), 0.1, SEED)
 
 
 def min_rows_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 _STEPS_SQL = (
     "WITH ordered AS (SELECT *, "
     "lag(time_ns) OVER w AS prev_time, lag(cpu_usage_ns) OVER w AS prev_cpu FROM pod_readings "
-    "WINDOW w AS (PARTITION BY app, pod ORDER BY time_ns, cpu_usage_ns, memory_bytes)), "
+    "WINDOW w AS (PARTITION BY app, pod ORDER BY time_ns, cpu_usage_ns, memory_bytes, tick, "
+    "cpu_request NULLS FIRST, memory_request NULLS FIRST)), "
     "steps AS (SELECT *, CASE WHEN prev_time IS NULL THEN 'first' "
     "WHEN time_ns - prev_time <= 0 THEN 'clock' WHEN cpu_usage_ns - prev_cpu < 0 THEN 'reset' "
     "ELSE 'sample' END AS step FROM ordered) "
