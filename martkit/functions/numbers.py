@@ -14,6 +14,8 @@ NEG_INF_WORD = r"^-inf(inity)?$"
 POS_INF_WORD = r"^\+?inf(inity)?$"
 # White space ignored around a number.
 _EDGE_SPACE = r"^\s+|\s+$"
+# Characters a decimal numeral (with surrounding white space) is made of.
+_NUMERAL_CHARS = "0123456789.+-eE \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,17 +27,23 @@ def parse_number(col: Column | str) -> Column:
 
     Surrounding white space is ignored. A decimal numeral with optional sign,
     fraction and exponent is read; NaN, inf and infinity in any case (with an
-    optional sign) give NaN and +/-infinity. Spark's own cast is more lenient
-    (it takes '1d', hex floats and so on), so the text is checked first and
-    only then cast.
+    optional sign) give NaN and +/-infinity.
+
+    Spark's cast is more lenient than that ('1d', '1f', hex floats, 'NaN'),
+    but every extra form it takes contains a letter other than 'e'. So text
+    made only of digits, '.', signs, 'e' and white space goes straight to the
+    cast (one pass of `translate`, no regular expression); the cast rejects
+    malformed ones such as '12..5' or '1e'. Only the rare remaining text is
+    matched against the special words.
     """
-    text = F.regexp_replace(_col(col), _EDGE_SPACE, "")
-    low = F.lower(text)
+    text = _col(col)
+    other = F.translate(text, _NUMERAL_CHARS, "")
+    word = F.lower(F.regexp_replace(text, _EDGE_SPACE, ""))
     return (
-        F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
-        .when(low.rlike(NAN_WORD), F.lit(float("nan")))
-        .when(low.rlike(NEG_INF_WORD), F.lit(float("-inf")))
-        .when(low.rlike(POS_INF_WORD), F.lit(float("inf")))
+        F.when(other == "", text.try_cast("double"))
+        .when(word.rlike(NAN_WORD), F.lit(float("nan")))
+        .when(word.rlike(NEG_INF_WORD), F.lit(float("-inf")))
+        .when(word.rlike(POS_INF_WORD), F.lit(float("inf")))
         .otherwise(F.lit(None).cast("double"))
     )
 
