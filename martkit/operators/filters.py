@@ -40,6 +40,15 @@ def valid(contract: Contract) -> Column:
     return complete(contract) & in_range(contract)
 
 
+def keep_valid(contract: Contract) -> Column:
+    """The mart rule as a filter predicate that reaches the Parquet scan:
+    plain bound comparisons. NULL compares to NULL and NaN (greater than any
+    double in Spark) fails the upper bound, so with finite bounds this keeps
+    exactly the rows `valid` accepts."""
+    return _and([(F.col(f.name) >= F.lit(f.low)) & (F.col(f.name) <= F.lit(f.high))
+                 for f in contract.features])
+
+
 def drop_incomplete(df: DataFrame, contract: Contract) -> DataFrame:
     """Drop rows where any feature is NULL or NaN; text plays no part."""
     return df.na.drop(how="any", subset=contract.feature_names)

@@ -18,7 +18,7 @@ from martkit.contract import MART_TABLE, NUTRITION, QUARANTINE_TABLE, REFRESH_LO
 from martkit.functions.runs import Run
 from martkit.operators.audit import refresh_log_row, rejected_rows
 from martkit.operators.columns import project_mart, require_columns
-from martkit.operators.filters import valid
+from martkit.operators.filters import keep_valid, valid
 from martkit.operators.lineage import add_lineage
 from martkit.session import join
 from martkit.sources.reports import mart_records, write_run_metrics
@@ -38,7 +38,7 @@ def build_mart(source: DataFrame, contract: Contract = NUTRITION,
     """
     require_columns(source, contract.required, source_table)
     projected = project_mart(source, contract)
-    kept = projected.where(valid(contract))
+    kept = projected.where(keep_valid(contract))
     if at is None:
         return kept.withColumns({"source_table": F.lit(source_table),
                                  "refreshed_at": F.current_timestamp()})
