@@ -68,9 +68,15 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
     The profile has k rows and is materialised once for its three uses.
     """
     prepared = project_training(mart, contract, source_table)
-    rows_from_mart = prepared.count()
-    training = sample_rows(prepared, fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rows_for_training = require_rows(training.count(), k)
+    if fraction >= 1.0:
+        training = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        rows_from_mart = training.count()
+        rows_for_training = rows_from_mart
+    else:
+        rows_from_mart = prepared.count()
+        training = sample_rows(prepared, fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        rows_for_training = training.count()
+    require_rows(rows_for_training, k)
     model = fit_clusters(training, contract, k, seed, max_iter, tol)
     assigned = assign_clusters(model, training)
     score = silhouette(assigned)
