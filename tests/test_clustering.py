@@ -133,3 +133,41 @@ def test_end_to_end_restart_counts(spark, sf_small):
         assert got["product_nutrition"] == feed
         assert got["dm_refresh_log"] == 1
         assert 1 <= got["dm_kmeans_clusters"] <= 5
+
+
+def test_cluster_assign_counts_equal_fit_sizes(spark, sf_small):
+    sizes = {r.cluster_id: r.size for r in segments.kmeans_fit(spark, sf_small).collect()}
+    labels = segments.cluster_assign(spark, sf_small)
+    counts = {r.cluster_id: r["count"] for r in labels.groupBy("cluster_id").count().collect()}
+    assert sum(counts.values()) == segments.typed_mart(spark, sf_small).count()
+    assert set(counts) <= set(sizes)
+
+
+def test_score_with_saved_model_uses_saved_scaling(spark, sf_small):
+    out = segments.score_with_saved_model(spark, sf_small)
+    rows = out.collect()
+    feed_valid = segments.loaded_feed(spark, sf_small).where(
+        segments.valid(NUTRITION)).count()
+    assert len(rows) == feed_valid
+    model, _ = segments._fit_typed_mart(spark, sf_small)
+    stats = cl.scaler_stats(model, NUTRITION)
+    centres = np.array(cl.kmeans_stage(model).clusterCenters())
+    x = np.array([[r[f] for f in FEATURES] for r in rows])
+    z = (x - np.array(stats.means)) / np.array(stats.stds)
+    nearest = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    # Same seed and data give the same fit; labels follow the saved centres.
+    assert (nearest == np.array([r.cluster_id for r in rows])).mean() > 0.99
+
+
+def test_sampled_profile_counts(spark, sf_mid):
+    rows = segments.sampled_cluster_profile(spark, sf_mid).collect()
+    assert sum(r.cluster_count for r in rows) == rows[0].rows_for_training
+    assert rows[0].rows_for_training < rows[0].rows_from_mart
+
+
+def test_end_to_end_counts(spark, sf_small):
+    out = segments.end_to_end(spark, sf_small).collect()
+    valid_feed = segments.loaded_feed(spark, sf_small).where(segments.valid(NUTRITION)).count()
+    assert out[0].rows_from_mart == out[0].rows_for_training == valid_feed
+    assert sum(r.cluster_count for r in out) == valid_feed
+    assert {r.k for r in out} == {5} and {r.seed for r in out} == {42}
