@@ -223,3 +223,24 @@ RUN_METRICS_JSON_SQL = (
     "SELECT run_id, source_table, mart_table, rows_in_source, rows_in_mart, dropped_rows, "
     "strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS created_at_utc FROM dm_refresh_log"
 )
+
+
+def refresh_drop_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source table and UTC month: refresh runs, rows read, rows dropped
+    and the dropped share, from the refresh log (each log row counts)."""
+    log = refresh_log(spark, data_dir)
+    month = F.date_format(F.to_utc_timestamp(F.col("created_at"), F.current_timezone()), "yyyy-MM")
+    return log.groupBy("source_table", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("rows_in_source").alias("rows_in_source"),
+        F.sum("dropped_rows").alias("dropped_rows"),
+    ).withColumn("dropped_share", F.try_divide(F.col("dropped_rows").cast("double"),
+                                               F.col("rows_in_source").cast("double")))
+
+
+REFRESH_DROP_TREND_SQL = (
+    "SELECT source_table, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS runs, "
+    "CAST(sum(rows_in_source) AS BIGINT) AS rows_in_source, CAST(sum(dropped_rows) AS BIGINT) AS dropped_rows, "
+    "CASE WHEN sum(rows_in_source) = 0 THEN NULL ELSE sum(dropped_rows) / sum(rows_in_source) END "
+    "AS dropped_share FROM dm_refresh_log GROUP BY 1, 2"
+)

@@ -356,3 +356,60 @@ LINEITEM_CONTRACT_MART_SQL = (
     "trim(l_linestatus, ' ') AS l_linestatus, l_quantity, l_extendedprice, l_discount, l_tax, "
     f"'lineitem' AS source_table FROM lineitem WHERE {sql_valid(LINEITEM)}"
 )
+
+
+# ------------------------------------------------------------ product versions
+
+CONTENT = ["product_name", "brands", *FEATURES]
+
+
+def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each product in the feed.
+
+    The feed repeats a code when a product is edited: later rows carry a later
+    last_modified_t and changed values. Per trimmed, non-NULL code this keeps
+    the distinct typed rows with the greatest last_modified_t (Unix seconds),
+    with how many feed rows the code has and whether several different rows
+    share that newest time. Exact repeats collapse in a map-side aggregate
+    first, so a code with many copies costs no more than its distinct
+    versions; the per-code window then sees only those versions.
+    """
+    from pyspark.sql.window import Window
+
+    raw = feed(spark, data_dir)
+    typed_rows = raw.select(
+        textfn.trim_text("code").alias("product_code"),
+        textfn.trim_text("product_name").alias("product_name"),
+        textfn.trim_text("brands").alias("brands"),
+        *[numfn.parse_decimal_comma(f.raw).alias(f.name) for f in NUTRITION.features],
+        F.col("last_modified_t").try_cast("bigint").alias("last_modified_t"),
+    ).where(F.col("product_code").isNotNull())
+    versions = typed_rows.groupBy("product_code", "last_modified_t", *CONTENT).agg(
+        F.count(F.lit(1)).alias("copies"))
+    by_code = Window.partitionBy("product_code")
+    ranked = versions.withColumns({
+        "feed_rows": F.sum("copies").over(by_code),
+        "newest": F.max("last_modified_t").over(by_code),
+    }).where(F.col("last_modified_t") == F.col("newest"))
+    ranked = ranked.withColumn("conflicting", F.count(F.lit(1)).over(by_code) > 1)
+    return ranked.select("product_code", *CONTENT, "last_modified_t",
+                         F.col("feed_rows").cast("bigint").alias("feed_rows"), "conflicting")
+
+
+def _latest_versions_sql() -> str:
+    feats = ", ".join(f"{sql_parse_decimal_comma(f)} AS {f}" for f in FEATURES)
+    content = ", ".join(CONTENT)
+    return (
+        f"WITH t AS (SELECT {sql_trim('code')} AS product_code, {sql_trim('product_name')} AS product_name, "
+        f"{sql_trim('brands')} AS brands, {feats}, TRY_CAST(last_modified_t AS BIGINT) AS last_modified_t "
+        "FROM product_feed WHERE code IS NOT NULL), "
+        f"v AS (SELECT product_code, last_modified_t, {content}, count(*) AS copies FROM t GROUP BY ALL), "
+        "w AS (SELECT *, sum(copies) OVER (PARTITION BY product_code) AS feed_rows, "
+        "max(last_modified_t) OVER (PARTITION BY product_code) AS newest FROM v), "
+        "x AS (SELECT * FROM w WHERE last_modified_t = newest) "
+        f"SELECT product_code, {content}, last_modified_t, CAST(feed_rows AS BIGINT) AS feed_rows, "
+        "count(*) OVER (PARTITION BY product_code) > 1 AS conflicting FROM x"
+    )
+
+
+LATEST_PRODUCT_VERSIONS_SQL = _latest_versions_sql()

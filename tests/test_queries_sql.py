@@ -20,12 +20,12 @@ JOBS = [
                  "row_counts", "brand_nutrition_summary", "require_columns", "mart_projection",
                  "drop_incomplete", "range_filter", "mart_drop_reasons", "training_projection",
                  "audit_consistency", "build_mart", "mart_from_feed", "rejected_rows",
-                 "lineitem_contract_mart"]),
+                 "lineitem_contract_mart", "latest_product_versions"]),
     (segments, ["cluster_profile", "ordered_profile", "silhouette", "assemble_features",
                 "standardize_features", "min_rows_guard"]),
     (history_reports, ["latest_refreshes", "latest_cluster_results", "latest_run_clusters",
                        "cluster_run_history", "round_metric", "constraint_check",
-                       "run_metrics_json"]),
+                       "run_metrics_json", "refresh_drop_trend"]),
     (utilisation, ["cpu_millicores", "memory_mib", "counter_rate", "rate_rejections",
                    "sample_utilisation", "tick_utilisation", "utilisation_summary",
                    "utilisation_report", "sample_csv_summary"]),
