@@ -36,11 +36,23 @@ from martkit.sources.reports import model_record, utc_text, write_csv_report, wr
 from martkit.sources.tables import ParquetStore
 
 
-def sample_rows(df: DataFrame, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float = 1.0, seed: int = 42,
+                key: list[str] | None = None) -> DataFrame:
     """Seeded Bernoulli sample without replacement; a fraction of 1 or more
-    returns every row. Each task samples its own rows: no shuffle."""
+    returns every row. Each task samples its own rows: no shuffle.
+
+    Spark's sampler depends on how rows fall into partitions. With `key`,
+    a row is kept when the first 32 bits of md5(seed, key) fall below the
+    fraction, so the sample is the same under any partitioning (rows with
+    equal keys are kept or dropped together).
+    """
     if fraction >= 1.0:
         return df
+    if key:
+        bits = F.conv(F.substring(F.md5(F.concat_ws("\u0001", F.lit(str(seed)),
+                                                     *[F.col(k).cast("string") for k in key])),
+                                  1, 8), 16, 10).cast("double")
+        return df.where(bits / F.lit(4294967296.0) < F.lit(float(fraction)))
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

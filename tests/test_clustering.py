@@ -171,3 +171,12 @@ def test_end_to_end_counts(spark, sf_small):
     assert out[0].rows_from_mart == out[0].rows_for_training == valid_feed
     assert sum(r.cluster_count for r in out) == valid_feed
     assert {r.k for r in out} == {5} and {r.seed for r in out} == {42}
+
+
+def test_keyed_sample_ignores_partitioning(spark):
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a = segments.sample_rows(df.repartition(1), 0.1, 42, key=["k"])
+    b = segments.sample_rows(df.repartition(7), 0.1, 42, key=["k"])
+    ka = sorted(r.k for r in a.collect())
+    assert ka == sorted(r.k for r in b.collect())
+    assert abs(len(ka) - 2000) <= 4 * math.sqrt(0.09 * 20000) + 1
