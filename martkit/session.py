@@ -69,13 +69,6 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` into the shared checkpoint folder (reliable, not
-    executor-local), so later stages restart from it rather than recompute."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table stored as `<data_dir>/<table>.parquet`."""
     return spark.read.parquet(join(data_dir, f"{table}.parquet"))
