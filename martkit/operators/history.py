@@ -110,3 +110,33 @@ def constraint_violations(
     ).select(F.lit(table).alias("table_name"), "r.rule", "key_value", "r.rows")
     is_key = F.col("rule") == "key"
     return stacked.where(F.when(is_key, F.col("rows") > 1).otherwise(F.col("rows") > 0))
+
+
+class ConstraintViolation(ValueError):
+    """Rows that would break a declared rule of a history table."""
+
+
+def check_append(new: DataFrame, existing: DataFrame | None, table: str, key: Sequence[str],
+                 not_null: Sequence[str], max_length: Mapping[str, int]) -> DataFrame:
+    """Violations an append of `new` would cause: the new rows' own NOT NULL
+    and length breaks, and keys held more than once by the new rows together
+    with the stored rows that share their keys. Only stored rows whose key
+    appears in `new` are read (a semi-join), so the check costs the size of
+    the batch, not of the history."""
+    own = constraint_violations(new, table, key, not_null, max_length)
+    if existing is None:
+        return own
+    clashing = existing.select(*key).join(new.select(*key).distinct(), list(key), "left_semi")
+    both = new.select(*key).unionByName(clashing)
+    keys = constraint_violations(both, table, key, [], {}).where(F.col("rule") == "key")
+    return own.where(F.col("rule") != "key").unionByName(keys)
+
+
+def refuse_bad_append(new: DataFrame, existing: DataFrame | None, table: str,
+                      key: Sequence[str], not_null: Sequence[str],
+                      max_length: Mapping[str, int]) -> None:
+    """Raise before writing when the append would break a declared rule."""
+    bad = check_append(new, existing, table, key, not_null, max_length).limit(5).collect()
+    if bad:
+        shown = "; ".join(f"{r.rule} {r.key_value} ({r.rows} rows)" for r in bad)
+        raise ConstraintViolation(f"Append to '{table}' refused: {shown}")

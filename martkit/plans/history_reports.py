@@ -10,7 +10,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.contract import NUTRITION, REFRESH_LOG_TABLE, RESULTS_TABLE
+from martkit.contract import (
+    CLUSTER_RESULTS_RULES,
+    NUTRITION,
+    REFRESH_LOG_RULES,
+    REFRESH_LOG_TABLE,
+    RESULTS_TABLE,
+)
 from martkit.operators import history
 from martkit.operators.filters import valid
 from martkit.operators.lineage import attach_run
@@ -91,23 +97,6 @@ ROUND_METRIC_SQL = (
 )
 
 
-# Declared rules of the two history tables: key, NOT NULL columns and text
-# length limits in characters.
-REFRESH_LOG_RULES = {
-    "key": ["run_id"],
-    "not_null": ["run_id", "source_table", "mart_table", "rows_in_source", "rows_in_mart",
-                 "dropped_rows", "created_at"],
-    "max_length": {"run_id": 80, "source_table": 128, "mart_table": 128},
-}
-CLUSTER_RESULTS_RULES = {
-    "key": ["run_id", "cluster_id"],
-    "not_null": ["run_id", "source_table", "k", "seed", "sample_fraction", "rows_from_mart",
-                 "rows_for_training", "silhouette", "model_path", "cluster_id", "cluster_count",
-                 "created_at"],
-    "max_length": {"run_id": 80, "source_table": 128, "model_path": 500},
-}
-
-
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, NOT NULL and length violations in both history tables."""
     log = history.constraint_violations(refresh_log(spark, data_dir), REFRESH_LOG_TABLE,

@@ -14,11 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martkit.contract import MART_TABLE, NUTRITION, QUARANTINE_TABLE, REFRESH_LOG_TABLE, Contract
+from martkit.contract import (
+    MART_TABLE,
+    NUTRITION,
+    QUARANTINE_TABLE,
+    REFRESH_LOG_RULES,
+    REFRESH_LOG_TABLE,
+    Contract,
+)
 from martkit.functions.runs import Run
 from martkit.operators.audit import refresh_log_row, rejected_rows
 from martkit.operators.columns import project_mart, require_columns
 from martkit.operators.filters import keep_valid, valid
+from martkit.operators.history import refuse_bad_append
 from martkit.operators.lineage import add_lineage
 from martkit.session import join
 from martkit.sources.reports import mart_records, write_run_metrics
@@ -99,6 +107,8 @@ def refresh_mart(
                         quarantine_table)
     log_row = refresh_log_row(source.sparkSession, run.run_id, source_table, mart_table,
                               rows_in_source, rows_in_mart, run.at)
+    existing = store.read(log_table) if store.exists(log_table) else None
+    refuse_bad_append(log_row, existing, log_table, **REFRESH_LOG_RULES)
     store.append(log_row, log_table)
     if records_dir:
         write_run_metrics(mart_records(log_row), join(records_dir, f"mart_run={run.run_id}"),

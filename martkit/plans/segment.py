@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.contract import MART_TABLE, NUTRITION, RESULTS_TABLE, Contract
+from martkit.contract import CLUSTER_RESULTS_RULES, MART_TABLE, NUTRITION, RESULTS_TABLE, Contract
 from martkit.functions.runs import Run
 from martkit.operators.clustering import (
     DEFAULT_MAX_ITER,
@@ -28,6 +28,7 @@ from martkit.operators.clustering import (
     silhouette,
 )
 from martkit.operators.columns import project_training
+from martkit.operators.history import refuse_bad_append
 from martkit.operators.lineage import attach_run
 from martkit.plans.mart import RunAlreadyRecordedError, run_recorded
 from martkit.session import join
@@ -142,6 +143,8 @@ def cluster_mart(
     spark = mart.sparkSession
     write_run_metrics(model_record(spark, values), join(output_dir, "metrics"), mode="overwrite")
     results = attach_run(seg.profile, values, run.at, profile_columns(contract))
+    existing = store.read(results_table) if store.exists(results_table) else None
+    refuse_bad_append(results, existing, results_table, **CLUSTER_RESULTS_RULES)
     store.append(results, results_table)
     seg.assigned.unpersist() if seg.assigned.is_cached else None
     return store.read(results_table).where(F.col("run_id") == run.run_id)

@@ -49,3 +49,15 @@ def test_constraint_violations(spark):
         {"run_id": 80, "model_path": 500}).collect()}
     assert got == {("key", "r1/0"): 2, ("length:run_id", "x" * 81 + "/0"): 1,
                    ("not_null:source_table", "r9/0"): 1, ("length:model_path", "r9/0"): 1}
+
+
+def test_append_check_sees_stored_keys(spark):
+    import pytest
+
+    stored = spark.createDataFrame(result_rows("r1", T, 3), RESULTS)
+    ok = spark.createDataFrame(result_rows("r2", T, 2), RESULTS)
+    clash = spark.createDataFrame(result_rows("r1", T2, 1), RESULTS)
+    rules = dict(key=["run_id", "cluster_id"], not_null=["run_id"], max_length={"run_id": 80})
+    history.refuse_bad_append(ok, stored, "dm_kmeans_clusters", **rules)
+    with pytest.raises(history.ConstraintViolation, match="key r1/0"):
+        history.refuse_bad_append(clash, stored, "dm_kmeans_clusters", **rules)
