@@ -81,7 +81,7 @@ def cluster_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_RUN_HISTORY_SQL = (
     "SELECT run_id, created_at, source_table, k, seed, sample_fraction, rows_from_mart, "
     "rows_for_training, silhouette, count(DISTINCT cluster_id) AS clusters, "
-    "sum(cluster_count) AS total_count FROM (SELECT DISTINCT * FROM dm_kmeans_clusters) "
+    "CAST(sum(cluster_count) AS BIGINT) AS total_count FROM (SELECT DISTINCT * FROM dm_kmeans_clusters) "
     "GROUP BY ALL ORDER BY created_at DESC, run_id DESC"
 )
 

@@ -127,9 +127,9 @@ def _parse_failures_sql() -> str:
         fin = f"({p} IS NOT NULL AND NOT isnan({p}) AND NOT isinf({p}))"
         parts.append(
             f"SELECT '{f.name}' AS column_name, count({f.raw}) AS present, "
-            f"count_if({f.raw} IS NOT NULL AND {p} IS NULL) AS unparsed, "
-            f"count_if({p} IS NOT NULL AND NOT {fin}) AS not_finite, "
-            f"count_if({fin} AND NOT ({p} BETWEEN {f.low} AND {f.high})) AS out_of_range "
+            f"CAST(count_if({f.raw} IS NOT NULL AND {p} IS NULL) AS BIGINT) AS unparsed, "
+            f"CAST(count_if({p} IS NOT NULL AND NOT {fin}) AS BIGINT) AS not_finite, "
+            f"CAST(count_if({fin} AND NOT ({p} BETWEEN {f.low} AND {f.high})) AS BIGINT) AS out_of_range "
             f"FROM product_feed"
         )
     return " UNION ALL ".join(parts)
@@ -155,7 +155,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROW_COUNTS_SQL = (
     f"WITH loaded AS ({sql_loaded_feed(NUTRITION)}), "
-    f"c AS (SELECT count(*) AS n, count_if({sql_valid(NUTRITION)}) AS m FROM loaded) "
+    f"c AS (SELECT count(*) AS n, CAST(count_if({sql_valid(NUTRITION)}) AS BIGINT) AS m FROM loaded) "
     "SELECT 'read' AS stage, n AS row_count FROM c UNION ALL SELECT 'written', n FROM c "
     "UNION ALL SELECT 'mart', m FROM c UNION ALL SELECT 'training', m FROM c"
 )

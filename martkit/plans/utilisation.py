@@ -101,9 +101,9 @@ def rate_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATE_REJECTIONS_SQL = (
     _STEPS_SQL
-    + "SELECT app, pod, count(*) AS readings, count_if(step = 'first') AS first_readings, "
-    "count_if(step = 'clock') AS clock_rejects, count_if(step = 'reset') AS counter_resets, "
-    "count_if(step = 'sample') AS samples FROM steps GROUP BY app, pod"
+    + "SELECT app, pod, count(*) AS readings, CAST(count_if(step = 'first') AS BIGINT) AS first_readings, "
+    "CAST(count_if(step = 'clock') AS BIGINT) AS clock_rejects, CAST(count_if(step = 'reset') AS BIGINT) AS counter_resets, "
+    "CAST(count_if(step = 'sample') AS BIGINT) AS samples FROM steps GROUP BY app, pod"
 )
 
 
