@@ -57,7 +57,9 @@ def reading_steps(
     """
     keys = list(keys)
     order = [time, counter, *[c for c in tie_break if c in readings.columns]]
-    base = readings.withColumn("_slice", F.floor(F.col(time) / F.lit(slice_ns)))
+    # Integer division: exact for any nanosecond clock (a double quotient
+    # would blur slice edges); monotonic in time, which is all the carry needs.
+    base = readings.withColumn("_slice", F.expr(f"`{time}` div {int(slice_ns)}"))
     base = base.withColumn("_carried", F.lit(False))
 
     # Last reading of each (pod, slice), moved to the pod's next non-empty

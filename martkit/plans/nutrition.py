@@ -370,12 +370,14 @@ def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     last_modified_t and changed values. Per trimmed, non-NULL code this keeps
     the distinct typed rows with the greatest last_modified_t (Unix seconds),
     with how many feed rows the code has and whether several different rows
-    share that newest time. Exact repeats collapse in a map-side aggregate
-    first, so a code with many copies costs no more than its distinct
-    versions; the per-code window then sees only those versions.
-    """
-    from pyspark.sql.window import Window
+    share that newest time.
 
+    Only aggregations and equi-joins: exact repeats collapse map-side, the
+    per-code newest time and row count are a grouped aggregate, and the
+    versions join back to it on the code, a join that adaptive execution can
+    split when one code holds a large share of the rows (a window per code
+    could not be split).
+    """
     raw = feed(spark, data_dir)
     typed_rows = raw.select(
         textfn.trim_text("code").alias("product_code"),
@@ -386,14 +388,15 @@ def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("product_code").isNotNull())
     versions = typed_rows.groupBy("product_code", "last_modified_t", *CONTENT).agg(
         F.count(F.lit(1)).alias("copies"))
-    by_code = Window.partitionBy("product_code")
-    ranked = versions.withColumns({
-        "feed_rows": F.sum("copies").over(by_code),
-        "newest": F.max("last_modified_t").over(by_code),
-    }).where(F.col("last_modified_t") == F.col("newest"))
-    ranked = ranked.withColumn("conflicting", F.count(F.lit(1)).over(by_code) > 1)
-    return ranked.select("product_code", *CONTENT, "last_modified_t",
-                         F.col("feed_rows").cast("bigint").alias("feed_rows"), "conflicting")
+    per_code = versions.groupBy("product_code").agg(
+        F.sum("copies").cast("bigint").alias("feed_rows"),
+        F.max("last_modified_t").alias("newest"))
+    newest = versions.join(per_code, "product_code").where(
+        F.col("last_modified_t") == F.col("newest"))
+    shared = newest.groupBy("product_code").agg(
+        (F.count(F.lit(1)) > 1).alias("conflicting"))
+    return newest.join(shared, "product_code").select(
+        "product_code", *CONTENT, "last_modified_t", "feed_rows", "conflicting")
 
 
 def _latest_versions_sql() -> str:
