@@ -1,4 +1,4 @@
-"""SQL fragments for the reference SQL that tests run on DuckDB.
+"""SQL fragments for the expected-result SQL that tests run on DuckDB.
 
 The queries beside each job state in SQL what the job returns, over the input
 tables registered as views under their own names. These helpers spell out
