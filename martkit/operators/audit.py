@@ -80,20 +80,25 @@ def rejected_rows(source: DataFrame, contract: Contract) -> DataFrame:
 
 def parse_failures(feed: DataFrame, contract: Contract) -> DataFrame:
     """Per raw feature column: values present, unparseable, not finite and
-    finite but out of range. One aggregate pass over the feed, then the six
-    result columns are unpivoted with `stack`."""
+    finite but out of range. Each value is parsed once in a projection, one
+    aggregate pass counts, then the six result columns are unpivoted with
+    `stack`."""
+    parsed = feed.select(
+        *[F.col("`" + f.raw + "`").alias(f"r{i}") for i, f in enumerate(contract.features)],
+        *[parse_decimal_comma(F.col("`" + f.raw + "`")).alias(f"p{i}")
+          for i, f in enumerate(contract.features)],
+    )
     aggs = []
-    for f in contract.features:
-        raw = F.col("`" + f.raw + "`")
-        parsed = parse_decimal_comma(raw)
-        finite = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
+    for i, f in enumerate(contract.features):
+        raw, value = F.col(f"r{i}"), F.col(f"p{i}")
+        finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
         aggs += [
             F.count(raw).alias(f"{f.name}__present"),
-            F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"{f.name}__unparsed"),
-            F.count_if(parsed.isNotNull() & ~finite).alias(f"{f.name}__not_finite"),
-            F.count_if(finite & ~parsed.between(f.low, f.high)).alias(f"{f.name}__out_of_range"),
+            F.count_if(raw.isNotNull() & value.isNull()).alias(f"{f.name}__unparsed"),
+            F.count_if(value.isNotNull() & ~finite).alias(f"{f.name}__not_finite"),
+            F.count_if(finite & ~value.between(f.low, f.high)).alias(f"{f.name}__out_of_range"),
         ]
-    wide = feed.agg(*aggs)
+    wide = parsed.agg(*aggs)
     names = contract.feature_names
     stack_args = ", ".join(
         f"'{n}', `{n}__present`, `{n}__unparsed`, `{n}__not_finite`, `{n}__out_of_range`"

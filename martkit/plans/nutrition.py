@@ -163,13 +163,20 @@ ROW_COUNTS_SQL = (
 
 def brand_nutrition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trimmed brands text (taken whole, case kept, NULL its own group):
-    valid products and their mean energy. A brand on a large share of rows
-    is fine: the aggregation combines map-side before the shuffle."""
-    rows = loaded_feed(spark, data_dir).where(filters.valid(NUTRITION))
-    return rows.groupBy(F.col("brands").alias("brand")).agg(
-        F.count(F.lit(1)).alias("products"),
-        F.avg("energy_kcal_100g").alias("avg_energy_kcal_100g"),
+    valid products and their mean energy.
+
+    The validity test runs inside the aggregate rather than as a filter, so
+    each feature is parsed once per row (a filter would be pushed below the
+    parsing projection and parse again). A brand on a large share of rows is
+    fine: the aggregation combines map-side before the shuffle.
+    """
+    rows = loaded_feed(spark, data_dir)
+    ok = filters.valid(NUTRITION)
+    sums = rows.groupBy(F.col("brands").alias("brand")).agg(
+        F.count_if(ok).alias("products"),
+        F.avg(F.when(ok, F.col("energy_kcal_100g"))).alias("avg_energy_kcal_100g"),
     )
+    return sums.where(F.col("products") > 0)
 
 
 BRAND_NUTRITION_SUMMARY_SQL = (
