@@ -107,10 +107,11 @@ def refresh_mart(
                         quarantine_table)
     log_row = refresh_log_row(source.sparkSession, run.run_id, source_table, mart_table,
                               rows_in_source, rows_in_mart, run.at)
-    existing = store.read(log_table) if store.exists(log_table) else None
-    refuse_bad_append(log_row, existing, log_table, **REFRESH_LOG_RULES)
-    store.append(log_row, log_table)
     if records_dir:
         write_run_metrics(mart_records(log_row), join(records_dir, f"mart_run={run.run_id}"),
                           mode="overwrite")
+    # The log row marks the refresh as done, so it is written last.
+    existing = store.read(log_table) if store.exists(log_table) else None
+    refuse_bad_append(log_row, existing, log_table, **REFRESH_LOG_RULES)
+    store.append(log_row, log_table)
     return RefreshResult(run.run_id, rows_in_source, rows_in_mart, log_row)

@@ -9,6 +9,7 @@ one results row per cluster to the history table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,6 +70,11 @@ class Segmentation:
     silhouette: float
     profile: DataFrame
     assigned: DataFrame
+    training: DataFrame
+
+    def release(self) -> None:
+        """Drop the persisted training rows."""
+        self.training.unpersist()
 
 
 def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: int = 42,
@@ -100,7 +106,8 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
         "cluster_id int, cluster_count bigint, "
         + ", ".join(f"avg_{f} double" for f in contract.feature_names),
     )
-    return Segmentation(model, rows_from_mart, rows_for_training, score, profile, assigned)
+    return Segmentation(model, rows_from_mart, rows_for_training, score, profile, assigned,
+                        training)
 
 
 def cluster_mart(
@@ -123,8 +130,6 @@ def cluster_mart(
         raise RunAlreadyRecordedError(f"Run id '{run.run_id}' is already in {results_table}")
     seg = segment(mart, contract, k, seed, fraction, source_table, max_iter, tol)
     model_path = join(output_dir, "model")
-    save_model(seg.model, model_path)
-    write_csv_report(seg.profile, join(output_dir, "cluster_stats"), order_by=["cluster_id"])
     values = {
         "run_id": run.run_id,
         "created_at_utc": utc_text(run.at),
@@ -141,10 +146,22 @@ def cluster_mart(
         "model_path": model_path,
     }
     spark = mart.sparkSession
-    write_run_metrics(model_record(spark, values), join(output_dir, "metrics"), mode="overwrite")
+    # Model, profile CSV and run record are independent: submit the three
+    # writes together. The results append, which marks the run as done,
+    # comes last.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        writes = [
+            pool.submit(save_model, seg.model, model_path),
+            pool.submit(write_csv_report, seg.profile, join(output_dir, "cluster_stats"),
+                        ["cluster_id"]),
+            pool.submit(write_run_metrics, model_record(spark, values), join(output_dir, "metrics"),
+                        "overwrite"),
+        ]
+        for w in writes:
+            w.result()
     results = attach_run(seg.profile, values, run.at, profile_columns(contract))
     existing = store.read(results_table) if store.exists(results_table) else None
     refuse_bad_append(results, existing, results_table, **CLUSTER_RESULTS_RULES)
     store.append(results, results_table)
-    seg.assigned.unpersist() if seg.assigned.is_cached else None
+    seg.release()
     return store.read(results_table).where(F.col("run_id") == run.run_id)

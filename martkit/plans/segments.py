@@ -164,6 +164,7 @@ def sampled_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on a 10 % Bernoulli sample of the mart and profile that sample."""
     seg = segment(typed_mart(spark, data_dir), NUTRITION, K, SEED, fraction=0.1,
                   source_table=MART_TABLE)
+    seg.release()
     return seg.profile.withColumns({
         "rows_from_mart": F.lit(seg.rows_from_mart).cast("bigint"),
         "rows_for_training": F.lit(seg.rows_for_training).cast("bigint"),
