@@ -17,11 +17,6 @@ REFRESH_LOG_SCHEMA = (
 )
 
 
-def stage_counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    """Rows per stage as a small table (stage, row_count)."""
-    return spark.createDataFrame(counts, "stage string, row_count bigint")
-
-
 def source_and_valid_counts(source: DataFrame, contract: Contract) -> DataFrame:
     """One pass over the source: all rows and rows the mart rule keeps."""
     return source.agg(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from martkit.contract import (
     MART_TABLE,
     NUTRITION,
-    QUARANTINE_TABLE,
     REFRESH_LOG_RULES,
     REFRESH_LOG_TABLE,
     Contract,

@@ -27,7 +27,7 @@ from martkit.plans.oracle_sql import (
     sql_valid,
 )
 from martkit.plans.segment import cluster_mart as run_cluster_job
-from martkit.plans.segment import profile_columns, sample_rows, segment
+from martkit.plans.segment import sample_rows, segment
 from martkit.session import join, read_input, work_dir
 from martkit.sources.models import load_model, save_model
 from martkit.sources.tables import ParquetStore

@@ -8,7 +8,6 @@ fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,15 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """A file: URI or plain path as a local file-system path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table stored as `<data_dir>/<table>.parquet`."""
     return spark.read.parquet(join(data_dir, f"{table}.parquet"))

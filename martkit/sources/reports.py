@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from urllib.parse import urlsplit, urlunsplit
@@ -97,9 +96,4 @@ def write_run_metrics(records: DataFrame, path: str, mode: str = "append") -> st
     unchanged; NULL fields are written as null.
     """
     records.write.mode(mode).option("ignoreNullFields", False).json(path)
-    return path
-
-
-def record_json(values: Mapping[str, object]) -> str:
-    """A single record as JSON text (for logs)."""
-    return json.dumps(dict(values), default=str, sort_keys=False)
+    return path
\ No newline at end of file
