@@ -2,6 +2,8 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from martkit.operators import utilisation as util
 
@@ -112,3 +114,24 @@ def test_sample_csv_rejects_malformed_lines(spark):
     assert out["a"].cpu_pct_max == pytest.approx(20.0)
     assert out["a"].cpu_pct_avg == pytest.approx(15.0)
     assert out["a"].memory_pct_avg == pytest.approx(15.0)
+
+
+readings_st = st.lists(
+    st.tuples(st.sampled_from(["p1", "p2", "p3"]), st.integers(0, 40), st.integers(0, 30),
+              st.integers(0, 3)),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(readings_st, st.sampled_from([3, 7, 3600]))
+def test_counter_rate_property(spark, raw, slice_sec):
+    # Made-up readings: seconds, counter in seconds (resets happen), memory.
+    rows = [reading(p, sec, cpu * S, mem=1048576 * (1 + m)) for p, sec, cpu, m in raw]
+    df = spark.createDataFrame(rows, READINGS)
+    got = sorted((r.app, r.pod, r.time_ns, round(r.cpu_millicores, 9))
+                 for r in util.counter_rate(df, slice_ns=slice_sec * S).collect())
+    want = [(a, p, t, round(v, 9)) for a, p, t, v in brute_rates(rows)]
+    assert got == want
+    rej = util.rate_rejections(df, slice_ns=slice_sec * S).collect()
+    assert sum(r.samples for r in rej) == len(want)
+    assert sum(r.readings for r in rej) == len(rows)
