@@ -9,6 +9,7 @@ T2 = datetime(2026, 5, 1, 12, 0, 1)
 
 
 def test_latest_refreshes_breaks_ties_by_run_id(spark):
+    # Made-up log rows, three sharing one second.
     rows = [("a", "s", "m", 10, 8, 2, T), ("c", "s", "m", 10, 9, 1, T),
             ("b", "s", "m", 10, 7, 3, T), ("z", "s", "m", 1, 1, 0, datetime(2025, 1, 1)),
             ("d", "s", "m", 5, 5, 0, T2)]
