@@ -20,6 +20,8 @@ from martkit.functions.resources import cpu_millicores, memory_mib
 # Default time slice used to split one pod's readings over several tasks.
 HOUR_NS = 3_600_000_000_000
 
+# Exact sums of values with at most 3 decimals.
+_EXACT = "decimal(38,3)"
 # Exact packing of (time offset, counter) for the per-slice maximum.
 _PACKED = "decimal(38,0)"
 _TWO_64 = "18446744073709551616"
@@ -210,20 +212,24 @@ def tick_utilisation(
 ) -> DataFrame:
     """Per app and tick: samples, and CPU and memory use over requests as
     ratios of sums (not means of pod percentages). Samples with an unknown
-    request are left out; ticks whose request sum is 0 give no row."""
+    request are left out; ticks whose request sum is 0 give no row.
+
+    The summed values carry 3 decimals, so they are summed as exact decimals:
+    the ratio then does not depend on the order in which tasks add rows.
+    """
     known = samples.where(F.col(cpu_alloc).isNotNull() & F.col(memory_alloc).isNotNull())
     sums = known.groupBy(*group).agg(
         F.count(F.lit(1)).alias("pods"),
-        F.sum(cpu).alias("_cpu"),
-        F.sum(memory).alias("_mem"),
-        F.sum(cpu_alloc).alias("_cpu_alloc"),
-        F.sum(memory_alloc).alias("_mem_alloc"),
+        F.sum(F.col(cpu).cast(_EXACT)).cast("double").alias("_cpu"),
+        F.sum(F.col(memory).cast(_EXACT)).cast("double").alias("_mem"),
+        F.sum(F.col(cpu_alloc).cast(_EXACT)).cast("double").alias("_cpu_alloc"),
+        F.sum(F.col(memory_alloc).cast(_EXACT)).cast("double").alias("_mem_alloc"),
     )
     return sums.where((F.col("_cpu_alloc") != 0) & (F.col("_mem_alloc") != 0)).select(
         *group,
         "pods",
-        (F.lit(100.0) * F.col("_cpu") / F.col("_cpu_alloc").cast("double")).alias("cpu_pct"),
-        (F.lit(100.0) * F.col("_mem") / F.col("_mem_alloc").cast("double")).alias("memory_pct"),
+        (F.lit(100.0) * F.col("_cpu") / F.col("_cpu_alloc")).alias("cpu_pct"),
+        (F.lit(100.0) * F.col("_mem") / F.col("_mem_alloc")).alias("memory_pct"),
     )
 
 

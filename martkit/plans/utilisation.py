@@ -139,8 +139,10 @@ def tick_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 _TICKS_SQL = (
     _UTIL_SQL
     + ", ticks AS (SELECT app, tick, count(*) AS pods, "
-    "100.0 * sum(cpu_millicores) / CAST(sum(cpu_alloc_millicores) AS DOUBLE) AS cpu_pct, "
-    "100.0 * sum(memory_mib) / CAST(sum(memory_alloc_mib) AS DOUBLE) AS memory_pct "
+    "100.0 * CAST(sum(CAST(cpu_millicores AS DECIMAL(38,3))) AS DOUBLE) "
+    "/ CAST(sum(cpu_alloc_millicores) AS DOUBLE) AS cpu_pct, "
+    "100.0 * CAST(sum(CAST(memory_mib AS DECIMAL(38,3))) AS DOUBLE) "
+    "/ CAST(sum(memory_alloc_mib) AS DOUBLE) AS memory_pct "
     "FROM conv WHERE cpu_alloc_millicores IS NOT NULL AND memory_alloc_mib IS NOT NULL "
     "GROUP BY app, tick HAVING sum(cpu_alloc_millicores) <> 0 AND sum(memory_alloc_mib) <> 0) "
 )
@@ -181,7 +183,11 @@ SAMPLE_CSV_SUMMARY_SQL = (
     "timestamp IS NOT NULL AND app IS NOT NULL AND pod IS NOT NULL AND role IS NOT NULL AND "
     + " AND ".join(f"regexp_matches({c}, {_N})" for c in
                    ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib"))
-    + "), ticks AS (SELECT app, 100.0 * sum(c) / sum(ca) AS cpu_pct, 100.0 * sum(m) / sum(ma) AS memory_pct "
-    "FROM ok GROUP BY app, timestamp HAVING sum(ca) <> 0 AND sum(ma) <> 0) "
+    + "), ticks AS (SELECT app, 100.0 * CAST(sum(CAST(c AS DECIMAL(38,3))) AS DOUBLE) "
+    "/ CAST(sum(CAST(ca AS DECIMAL(38,3))) AS DOUBLE) AS cpu_pct, "
+    "100.0 * CAST(sum(CAST(m AS DECIMAL(38,3))) AS DOUBLE) "
+    "/ CAST(sum(CAST(ma AS DECIMAL(38,3))) AS DOUBLE) AS memory_pct "
+    "FROM ok GROUP BY app, timestamp HAVING sum(CAST(ca AS DECIMAL(38,3))) <> 0 "
+    "AND sum(CAST(ma AS DECIMAL(38,3))) <> 0) "
     + _SUMMARY_SELECT
 )
