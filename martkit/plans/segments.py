@@ -7,8 +7,6 @@ five fixed centres, so their output is exact and reproducible.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +52,10 @@ _MART_SQL = (
 _LABELLED_SQL = sql_fixed_centre_labels(NUTRITION, PROFILE_CENTRES, _MART_SQL)
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-def fixed_centre_labels(rows: DataFrame) -> DataFrame:
+def fixed_centre_labels(rows: DataFrame) -> tuple[DataFrame, cl.FeatureStats]:
     """Rows with cluster_id = nearest fixed centre after standardising by the
-    rows' own mean and sample standard deviation (one small aggregate)."""
+    rows' own mean and sample standard deviation (one small aggregate), and
+    those statistics."""
     stats = cl.feature_stats(rows, NUTRITION)
     return rows.withColumn(cl.CLUSTER, cl.nearest_centre(stats, PROFILE_CENTRES)), stats
 
