@@ -36,3 +36,11 @@ def test_verification_report_sections(spark, sf_small):
     assert counts["source_rows"] == spark.read.parquet(f"{sf_small}/typed_products.parquet").count()
     assert counts["mart_rows"] <= counts["source_rows"]
     assert [r.position for r in rows if r.section == "latest_refresh"] == [1, 2, 3]
+
+
+def test_work_dirs_live_under_the_checkpoint_folder(spark):
+    from martkit.session import shared_dir, work_dir
+
+    base = shared_dir(spark)
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a != b and a.startswith(base) and b.startswith(base)
