@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step is a grouped minimum and an equi-join against the stored minima, so
     a node with very many neighbours is never gathered in one place.
     """
-    pairs = edges.where("a is not null and b is not null")
+    pairs = stored(edges.where("a is not null and b is not null"))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = stored(pairs.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
