@@ -4,7 +4,7 @@ which values are valid.
 A contract is a plain frozen value. Every operator takes one, so column names
 and bounds are parameters rather than literals spread through the code; the
 nutrition contract below is the default preset and `Contract(...)` builds any
-other (see `tests/test_contract_mart.py` for an order-line contract).
+other (see `plans.nutrition.LINEITEM` for an order-line contract).
 """
 
 from __future__ import annotations

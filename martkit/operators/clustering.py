@@ -26,11 +26,11 @@ RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "features"
 CLUSTER = "cluster_id"
 
-# Lloyd iterations run until no centre moves (tol 0): then every centre is
-# exactly the mean of the rows nearest to it, which is what the profile
-# reports. The cap only guards against oscillation on exact ties.
+# Lloyd iterations run until no centre moves by more than rounding noise: then
+# every centre is the mean of the rows nearest to it, which is what the profile
+# reports. A fit that reaches the cap is refused.
 DEFAULT_MAX_ITER = 300
-DEFAULT_TOL = 0.0
+DEFAULT_TOL = 1e-9
 
 
 class NotEnoughRowsError(ValueError):
@@ -59,6 +59,10 @@ def standardize(df: DataFrame, input_col: str = RAW_VECTOR,
     return model, model.transform(df)
 
 
+class NotConvergedError(RuntimeError):
+    """A fit that reached its iteration cap, so its centres are not final."""
+
+
 def kmeans(k: int = 5, seed: int = 42, max_iter: int = DEFAULT_MAX_ITER,
            tol: float = DEFAULT_TOL) -> KMeans:
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=SCALED_VECTOR,
@@ -69,7 +73,10 @@ def fit_clusters(df: DataFrame, contract: Contract, k: int = 5, seed: int = 42,
                  max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> PipelineModel:
     """Assembler, scaler and k-means fitted as one pipeline on `df`."""
     pipeline = Pipeline(stages=[assembler(contract), scaler(), kmeans(k, seed, max_iter, tol)])
-    return pipeline.fit(df)
+    model = pipeline.fit(df)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise NotConvergedError(f"k-means still moved its centres after {max_iter} iterations")
+    return model
 
 
 def kmeans_stage(model: PipelineModel) -> KMeansModel:
@@ -89,7 +96,7 @@ def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:
 def require_rows(count: int, k: int) -> int:
     """Refuse to train on fewer rows than clusters."""
     if count < k:
-        raise NotEnoughRowsError(f"Need at least {k} rows from data mart, got {count}.")
+        raise NotEnoughRowsError(f"{k} clusters need {k} training rows or more; there are {count}")
     return count
 
 

@@ -91,7 +91,7 @@ def project_mart(df: DataFrame, contract: Contract) -> DataFrame:
 def project_training(df: DataFrame, contract: Contract, table: str = "mart") -> DataFrame:
     """The clustering job's columns: model text as stored, features as doubles."""
     require_columns(df, [*contract.model_text, *contract.feature_names], table,
-                    kind="Data mart table")
+                    kind="Training table")
     cols = [quoted(t).alias(t) for t in contract.model_text]
     cols += [quoted(f).try_cast("double").alias(f) for f in contract.feature_names]
     return df.select(*cols)

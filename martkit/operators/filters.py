@@ -18,9 +18,14 @@ def _and(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
+def number(feature: str) -> Column:
+    """A feature as a double; text that is not a number is NULL."""
+    return F.col(f"`{feature}`").try_cast("double")
+
+
 def complete(contract: Contract) -> Column:
     """True when every feature is neither NULL nor NaN (never NULL itself)."""
-    return _and([F.col(f).isNotNull() & ~F.isnan(F.col(f)) for f in contract.feature_names])
+    return _and([number(f).isNotNull() & ~F.isnan(number(f)) for f in contract.feature_names])
 
 
 def in_range(contract: Contract) -> Column:
@@ -28,7 +33,7 @@ def in_range(contract: Contract) -> Column:
     infinities are never inside (never NULL itself)."""
     return _and(
         [
-            F.coalesce(F.col(f.name).between(f.low, f.high), F.lit(False))
+            F.coalesce(number(f.name).between(f.low, f.high), F.lit(False))
             for f in contract.features
         ]
     )
@@ -64,6 +69,6 @@ def drop_reason(contract: Contract) -> Column:
     in contract order, else 'kept'."""
     expr = F.when(~complete(contract), F.lit(INCOMPLETE))
     for f in contract.features:
-        inside = F.coalesce(F.col(f.name).between(f.low, f.high), F.lit(False))
+        inside = F.coalesce(number(f.name).between(f.low, f.high), F.lit(False))
         expr = expr.when(~inside, F.lit(OUT_OF_RANGE + f.name))
     return expr.otherwise(F.lit(KEPT))

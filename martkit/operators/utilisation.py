@@ -209,21 +209,24 @@ def tick_utilisation(
     memory: str = "memory_mib",
     cpu_alloc: str = "cpu_alloc_millicores",
     memory_alloc: str = "memory_alloc_mib",
+    rounded: bool = True,
 ) -> DataFrame:
     """Per app and tick: samples, and CPU and memory use over requests as
     ratios of sums (not means of pod percentages). Samples with an unknown
     request are left out; ticks whose request sum is 0 give no row.
 
-    The summed values carry 3 decimals, so they are summed as exact decimals:
-    the ratio then does not depend on the order in which tasks add rows.
+    Values that were `rounded` to 3 decimals are summed as exact decimals, so
+    the ratio does not depend on the order in which tasks add rows; any other
+    values keep all their digits and are summed as doubles.
     """
+    number = _EXACT if rounded else "double"
     known = samples.where(F.col(cpu_alloc).isNotNull() & F.col(memory_alloc).isNotNull())
     sums = known.groupBy(*group).agg(
         F.count(F.lit(1)).alias("pods"),
-        F.sum(F.col(cpu).cast(_EXACT)).cast("double").alias("_cpu"),
-        F.sum(F.col(memory).cast(_EXACT)).cast("double").alias("_mem"),
-        F.sum(F.col(cpu_alloc).cast(_EXACT)).cast("double").alias("_cpu_alloc"),
-        F.sum(F.col(memory_alloc).cast(_EXACT)).cast("double").alias("_mem_alloc"),
+        F.sum(F.col(cpu).cast(number)).cast("double").alias("_cpu"),
+        F.sum(F.col(memory).cast(number)).cast("double").alias("_mem"),
+        F.sum(F.col(cpu_alloc).cast(number)).cast("double").alias("_cpu_alloc"),
+        F.sum(F.col(memory_alloc).cast(number)).cast("double").alias("_mem_alloc"),
     )
     return sums.where((F.col("_cpu_alloc") != 0) & (F.col("_mem_alloc") != 0)).select(
         *group,
@@ -267,7 +270,7 @@ def well_formed_samples(lines: DataFrame) -> DataFrame:
 def sample_csv_ticks(lines: DataFrame) -> DataFrame:
     """Per app and exact timestamp text: the tick's CPU and memory use over
     requests. Texts with other offsets stay separate groups."""
-    return tick_utilisation(well_formed_samples(lines), group=("app", "timestamp")).drop("pods")
+    return tick_utilisation(well_formed_samples(lines), group=("app", "timestamp"), rounded=False).drop("pods")
 
 
 def sample_csv_summary(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from martkit.operators.lineage import attach_run
 from martkit.plans.oracle_sql import sql_round_half_away
 from martkit.plans.segment import profile_columns
 from martkit.session import join, read_input, work_dir
-from martkit.sources.reports import mart_records, write_run_metrics
+from martkit.sources.reports import mart_records, utc_clock, write_run_metrics
 
 FEATURES = NUTRITION.feature_names
 AVG_LIST = ", ".join(f"avg_{f}" for f in FEATURES)
@@ -216,7 +216,7 @@ def refresh_drop_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table and UTC month: refresh runs, rows read, rows dropped
     and the dropped share, from the refresh log (each log row counts)."""
     log = refresh_log(spark, data_dir)
-    month = F.date_format(F.to_utc_timestamp(F.col("created_at"), F.current_timezone()), "yyyy-MM")
+    month = F.substring(utc_clock("created_at").cast("string"), 1, 7)
     return log.groupBy("source_table", month.alias("month")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.sum("rows_in_source").alias("rows_in_source"),

@@ -84,13 +84,17 @@ def refresh_mart(
 ) -> RefreshResult:
     """Replace the mart, append the log row and write the run record.
 
-    Order of work: column check, run-id check (nothing written yet), one
+    Order of work: column, run-id and log-rule checks (nothing written yet), one
     pass that writes the mart while observing source and mart counts, then
     the log append and the JSON record.
     """
     require_columns(source, contract.required, source_table)
     if run_recorded(store, log_table, run.run_id):
         raise RunAlreadyRecordedError(f"Run id '{run.run_id}' is already in {log_table}")
+    # The log row's rules hold or fail whatever its counts will be.
+    existing = store.read(log_table) if store.exists(log_table) else None
+    refuse_bad_append(refresh_log_row(source.sparkSession, run.run_id, source_table, mart_table, 0, 0, run.at),
+                      existing, log_table, **REFRESH_LOG_RULES)
     obs = Observation(f"refresh-{run.run_id}")
     projected = project_mart(source, contract).observe(
         obs,
@@ -110,7 +114,5 @@ def refresh_mart(
         write_run_metrics(mart_records(log_row), join(records_dir, f"mart_run={run.run_id}"),
                           mode="overwrite")
     # The log row marks the refresh as done, so it is written last.
-    existing = store.read(log_table) if store.exists(log_table) else None
-    refuse_bad_append(log_row, existing, log_table, **REFRESH_LOG_RULES)
     store.append(log_row, log_table)
     return RefreshResult(run.run_id, rows_in_source, rows_in_mart, log_row)

@@ -374,7 +374,7 @@ def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each product in the feed.
 
     The feed repeats a code when a product is edited: later rows carry a later
-    last_modified_t and changed values. Per trimmed, non-NULL code this keeps
+    last_modified_t and changed values. Per trimmed, non-NULL code (also one without any readable time) this keeps
     the distinct typed rows with the greatest last_modified_t (Unix seconds),
     with how many feed rows the code has and whether several different rows
     share that newest time.
@@ -399,7 +399,7 @@ def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("copies").cast("bigint").alias("feed_rows"),
         F.max("last_modified_t").alias("newest"))
     newest = versions.join(per_code, "product_code").where(
-        F.col("last_modified_t") == F.col("newest"))
+        F.col("last_modified_t").eqNullSafe(F.col("newest")))
     shared = newest.groupBy("product_code").agg(
         (F.count(F.lit(1)) > 1).alias("conflicting"))
     return newest.join(shared, "product_code").select(
@@ -416,7 +416,7 @@ def _latest_versions_sql() -> str:
         f"v AS (SELECT product_code, last_modified_t, {content}, count(*) AS copies FROM t GROUP BY ALL), "
         "w AS (SELECT *, sum(copies) OVER (PARTITION BY product_code) AS feed_rows, "
         "max(last_modified_t) OVER (PARTITION BY product_code) AS newest FROM v), "
-        "x AS (SELECT * FROM w WHERE last_modified_t = newest) "
+        "x AS (SELECT * FROM w WHERE last_modified_t IS NOT DISTINCT FROM newest) "
         f"SELECT product_code, {content}, last_modified_t, CAST(feed_rows AS BIGINT) AS feed_rows, "
         "count(*) OVER (PARTITION BY product_code) > 1 AS conflicting FROM x"
     )

@@ -105,7 +105,7 @@ def run_pipeline(
     if "cluster" not in done:
         cluster_mart(store.read(MART_TABLE), store, run, join(output_dir, "model_from_mart"),
                      contract, k, seed, fraction, source_table=MART_TABLE,
-                     results_table=RESULTS_TABLE)
+                     results_table=RESULTS_TABLE, url=getattr(store, "url", None))
     if stop_after == "cluster":
         raise StepInterrupted("stopped after cluster")
     return store.read(RESULTS_TABLE).where(F.col("run_id") == run.run_id)

@@ -86,7 +86,7 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
     the scaler, k-means, the silhouette and the profile each pass over them.
     The profile has k rows and is materialised once for its three uses.
     """
-    prepared = project_training(mart, contract, source_table)
+    prepared = project_training(mart, contract, source_table).select(*contract.feature_names)
     if fraction >= 1.0:
         training = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         rows_from_mart = training.count()
@@ -95,7 +95,11 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
         rows_from_mart = prepared.count()
         training = sample_rows(prepared, fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
         rows_for_training = training.count()
-    require_rows(rows_for_training, k)
+    try:
+        require_rows(rows_for_training, k)
+    except ValueError:
+        training.unpersist()
+        raise
     model = fit_clusters(training, contract, k, seed, max_iter, tol)
     assigned = assign_clusters(model, training)
     score = silhouette(assigned)
@@ -146,6 +150,9 @@ def cluster_mart(
         "model_path": model_path,
     }
     spark = mart.sparkSession
+    results = attach_run(seg.profile, values, run.at, profile_columns(contract))
+    existing = store.read(results_table) if store.exists(results_table) else None
+    refuse_bad_append(results, existing, results_table, **CLUSTER_RESULTS_RULES)
     # Model, profile CSV and run record are independent: submit the three
     # writes together. The results append, which marks the run as done,
     # comes last.
@@ -159,9 +166,6 @@ def cluster_mart(
         ]
         for w in writes:
             w.result()
-    results = attach_run(seg.profile, values, run.at, profile_columns(contract))
-    existing = store.read(results_table) if store.exists(results_table) else None
-    refuse_bad_append(results, existing, results_table, **CLUSTER_RESULTS_RULES)
     store.append(results, results_table)
     seg.release()
     return store.read(results_table).where(F.col("run_id") == run.run_id)

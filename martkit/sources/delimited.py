@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", quote: str | None = "",
                    encoding: str = "UTF-8") -> DataFrame:
     """Read delimited text with a header into all-string columns named by the
-    header. An empty field is NULL.
+    header. An empty field is NULL. All files must have the same header.
 
     The feed is tab-separated despite its '.csv' name. `quote=""` makes '"'
     an ordinary character, so a stray quote in a product name cannot swallow
@@ -20,6 +20,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", quote: str |
         .option("sep", sep)
         .option("encoding", encoding)
         .option("inferSchema", False)
+        .option("enforceSchema", False)  # a file with another header is an error
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

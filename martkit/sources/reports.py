@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
-from urllib.parse import urlsplit, urlunsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,27 +29,18 @@ def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def redact_url(url: str | None) -> str | None:
-    """Drop a user name and password from a connection URL, in the
-    authority part and in user/password query parameters."""
+    """What a record may say of a connection URL: its scheme, host, port and
+    database, of the forms `jdbc:kind://host:port/name` and
+    `jdbc:kind:...@//host:port/name`. User names, passwords and options can
+    stand anywhere else, so everything else goes; of other forms, only the
+    scheme is left."""
     if url is None:
         return None
-    prefix = ""
-    rest = url
-    if rest.startswith("jdbc:"):
-        prefix, rest = "jdbc:", rest[len("jdbc:"):]
-    parts = urlsplit(rest)
-    netloc = parts.netloc.rsplit("@", 1)[-1]
-    query = "&".join(
-        p for p in parts.query.split("&")
-        if p and p.split("=", 1)[0].lower() not in ("user", "password", "username")
-    )
-    clean = urlunsplit((parts.scheme, netloc, parts.path, query, parts.fragment))
-    # Derby-style ';user=...;password=...' attributes.
-    clean = ";".join(
-        p for p in clean.split(";")
-        if p.split("=", 1)[0].strip().lower() not in ("user", "password", "username")
-    )
-    return prefix + clean
+    scheme = re.match(r"(?:jdbc:)?[A-Za-z][\w+.-]*:", url)
+    if not scheme:
+        return ""
+    place = re.search(r"//(?:.*@(?://)?)?([A-Za-z0-9.-]+(?::\d+)?)(/[\w$-]+)?(?=[?;&#]|$)", url.split("?")[0].split(";")[0])
+    return scheme[0] + (f"//{place[1]}{place[2] or ''}" if place else "")
 
 
 def utc_text(at: datetime) -> str:
@@ -66,12 +57,18 @@ MODEL_RECORD_FIELDS = ("run_id", "created_at_utc", "url", "source_table", "resul
                        "rows_for_training", "silhouette", "model_path")
 
 
+def utc_clock(column: str) -> Column:
+    """A timestamp's whole seconds on the UTC clock, whatever the session's
+    time zone, whose clock may skip or repeat hours."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({column}))")
+
+
 def mart_records(log: DataFrame) -> DataFrame:
     """Refresh-log rows as mart run records (seven fields), distributed."""
     return log.select(
         "run_id", "source_table", "mart_table", "rows_in_source", "rows_in_mart", "dropped_rows",
-        F.date_format(F.to_utc_timestamp(F.col("created_at"), F.current_timezone()),
-                      "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("created_at_utc"),
+        F.concat(F.replace(utc_clock("created_at").cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+        .alias("created_at_utc"),
     )
 
 

@@ -8,6 +8,7 @@ missing or extra columns is refused before anything is written.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,41 @@ class SchemaMismatchError(ValueError):
     """An append whose columns do not match the stored table."""
 
 
-def _align(df: DataFrame, columns: list[str], table: str) -> DataFrame:
-    have, want = set(df.columns), set(columns)
-    if have != want:
+def _align(df: DataFrame, stored: DataFrame, table: str, any_case: bool = False) -> DataFrame:
+    """`df` with the stored columns in their order; refuses other names, and
+    types that do not widen to the stored ones."""
+    plain = str.lower if any_case else str
+    have, want = {plain(c): c for c in df.columns}, {plain(c): c for c in stored.columns}
+    if have.keys() != want.keys():
         raise SchemaMismatchError(
-            f"Append to '{table}': missing {sorted(want - have)}, unexpected {sorted(have - want)}"
-        )
-    return df.select(*columns)
+            f"Append to '{table}': missing {sorted(want.keys() - have.keys())}, "
+            f"unexpected {sorted(have.keys() - want.keys())}")
+    types = dict(df.dtypes)
+    other = [c for k, c in want.items() if not _fits(types[have[k]], dict(stored.dtypes)[c])]
+    if other:
+        raise SchemaMismatchError(f"Append to '{table}': other types in {sorted(other)}")
+    return df.select(*[F.col(f"`{have[k]}`").cast(stored.schema[c].dataType).alias(c) for k, c in want.items()])
+
+
+def _fits(new: str, stored: str) -> bool:
+    """Whether every value of type `new` is a value of type `stored`."""
+    order = ["tinyint", "smallint", "int", "bigint"]
+    text = ("string", "varchar", "char")
+    return (new == stored or (new.startswith(text) and stored.startswith(text))
+            or (new in order and stored in order and order.index(new) <= order.index(stored))
+            or (new, stored) == ("float", "double"))
 
 
 class ParquetStore:
-    """Tables as Parquet folders under one root, in a shared file system."""
+    """Tables as Parquet folders under one root, in a shared file system.
+
+    Every overwrite writes a snapshot folder of its own, which counts only
+    once Spark has marked it complete, so a write that fails half-way leaves
+    the table as it was, and a reader keeps the snapshot it began with. Older
+    snapshots stay until whoever owns the root removes them.
+    """
+
+    SNAPSHOT = "snapshot-"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,21 +64,36 @@ class ParquetStore:
     def path(self, table: str) -> str:
         return join(self.root, table)
 
+    def _snapshots(self, table: str) -> dict[int, bool]:
+        """The table's snapshots by number, and whether each is complete."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return {int(n.removeprefix(self.SNAPSHOT)): path_exists(self.spark, join(self.path(table), n, "_SUCCESS"))
+                for n in names if n.startswith(self.SNAPSHOT)}
+
+    def _current(self, table: str) -> str | None:
+        whole = [n for n, complete in self._snapshots(table).items() if complete]
+        return join(self.path(table), f"{self.SNAPSHOT}{max(whole):06d}") if whole else None
+
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        return self._current(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self._current(table) or self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replace the table with `df` as a whole snapshot."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        number = max(self._snapshots(table), default=0) + 1
+        df.write.parquet(join(self.path(table), f"{self.SNAPSHOT}{number:06d}"))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows, matching columns by name; earlier files are untouched."""
-        if self.exists(table):
-            df = _align(df, self.read(table).columns, table)
-        df.write.mode("append").parquet(self.path(table))
+        current = self._current(table)
+        if current is None:
+            self.overwrite(df, table)
+        else:
+            _align(df, self.read(table), table).write.mode("append").parquet(current)
 
 
 class JdbcStore:
@@ -86,8 +126,10 @@ class JdbcStore:
         try:
             self.read(table).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if re.search(r"SQLSyntaxError|does(?: not|n't) exist|no such table|not found", str(error), re.I):
+                return False
+            raise
 
     def _writer(self, df: DataFrame, table: str, mode: str):
         w = df.write.format("jdbc").option("url", self.url).option("dbtable", table).mode(mode)
@@ -100,9 +142,7 @@ class JdbcStore:
 
     def append(self, df: DataFrame, table: str) -> None:
         if self.exists(table):
-            stored = [c for c in self.read(table).columns]
-            by_lower = {c.lower(): c for c in df.columns}
-            df = df.select(*[F.col(by_lower.get(c.lower(), c)).alias(c) for c in stored])
+            df = _align(df, self.read(table), table, any_case=True)
         self._writer(df, table, "append").save()
 
 

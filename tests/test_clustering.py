@@ -63,7 +63,7 @@ def test_silhouette_needs_two_clusters(spark):
 
 def test_require_rows():
     assert cl.require_rows(5, 5) == 5
-    with pytest.raises(cl.NotEnoughRowsError, match="Need at least 5 rows from data mart, got 4"):
+    with pytest.raises(cl.NotEnoughRowsError, match="5 clusters need 5 training rows or more"):
         cl.require_rows(4, 5)
 
 

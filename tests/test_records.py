@@ -18,9 +18,14 @@ from martkit.sources.reports import (
 def test_redact_url():
     # Made-up connection strings.
     assert redact_url("jdbc:mysql://alice:secret@db:3306/mart?user=bob&password=pw&ssl=true") == \
-        "jdbc:mysql://db:3306/mart?ssl=true"
+        "jdbc:mysql://db:3306/mart"
     assert redact_url("jdbc:derby:memory:x;create=true;user=a;password=b") == \
-        "jdbc:derby:memory:x;create=true"
+        "jdbc:derby:"
+    assert redact_url("jdbc:oracle:thin:me/secret@//db:1521/x") == "jdbc:oracle://db:1521/x"
+    assert redact_url("jdbc:mysql://u:p/w@h/db") == "jdbc:mysql://h/db"
+    assert redact_url("jdbc:mysql://address=(host=h)(user=a)(password=b)/db") == "jdbc:mysql:"
+    assert redact_url("jdbc:postgresql://h/db?sslpassword=x") == "jdbc:postgresql://h/db"
+    assert redact_url("jdbc:mysql://u:p?q@h/db") == "jdbc:mysql:"
     assert redact_url(None) is None
 
 
