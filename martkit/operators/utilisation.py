@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -108,6 +108,15 @@ def reading_steps(
     return stepped.drop("_slice", "_carried").withColumn("step", step)
 
 
+def step_rate(time: str = "time_ns", counter: str = "cpu_usage_ns") -> Column:
+    """The millicores of a row of `reading_steps` that is a sample."""
+    return (
+        (F.col(counter) - F.col("prev_counter")).cast("double")
+        / (F.col(time) - F.col("prev_time")).cast("double")
+        * F.lit(1000.0)
+    )
+
+
 def counter_rate(
     readings: DataFrame,
     keys: Sequence[str] = ("app", "pod"),
@@ -120,14 +129,9 @@ def counter_rate(
     of wall time, in millicores). First readings, counter resets and
     non-positive elapsed time give no row."""
     steps = reading_steps(readings, keys, time, counter, tie_break, slice_ns)
-    rate = (
-        (F.col(counter) - F.col("prev_counter")).cast("double")
-        / (F.col(time) - F.col("prev_time")).cast("double")
-        * F.lit(1000.0)
-    )
     return (
         steps.where(F.col("step") == SAMPLE)
-        .withColumn("cpu_millicores", rate)
+        .withColumn("cpu_millicores", step_rate(time, counter))
         .drop("prev_time", "prev_counter", "step")
     )
 
