@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
@@ -71,10 +71,17 @@ def kmeans(k: int = 5, seed: int = 42, max_iter: int = DEFAULT_MAX_ITER,
 
 def fit_clusters(df: DataFrame, contract: Contract, k: int = 5, seed: int = 42,
                  max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> PipelineModel:
-    """Assembler, scaler and k-means fitted as one pipeline on `df`."""
-    pipeline = Pipeline(stages=[assembler(contract), scaler(), kmeans(k, seed, max_iter, tol)])
-    model = pipeline.fit(df)
-    if model.stages[-1].summary.numIter >= max_iter:
+    """Assembler, scaler and k-means fitted on `df`, as one pipeline."""
+    packed = assembler(contract)
+    scaling, scaled = standardize(packed.transform(df))
+    return PipelineModel([packed, scaling, fit_centres(scaled, k, seed, max_iter, tol)])
+
+
+def fit_centres(scaled: DataFrame, k: int = 5, seed: int = 42, max_iter: int = DEFAULT_MAX_ITER,
+                tol: float = DEFAULT_TOL) -> KMeansModel:
+    """k-means fitted on standardised vectors."""
+    model = kmeans(k, seed, max_iter, tol).fit(scaled)
+    if model.summary.numIter >= max_iter:
         raise NotConvergedError(f"k-means still moved its centres after {max_iter} iterations")
     return model
 

@@ -252,6 +252,33 @@ def utilisation_summary(ticks: DataFrame, key: str = "app") -> DataFrame:
     )
 
 
+def request_sizing(readings: DataFrame, cpu_target: float = 0.75, cpu_default: int = 1000,
+                   memory_default: int = 1024) -> DataFrame:
+    """Per app and role with a rate sample: requests that fit the measured use,
+    beside the greatest ones in force.
+
+    CPU: the mean use over all sampled time, which should be `cpu_target` of
+    the request. Memory: the smallest whole MiB that holds the greatest
+    reading. Pods are summed up one by one first, so that counting them needs
+    no rows of their own.
+    """
+    steps = reading_steps(with_requests(readings, cpu_default, memory_default).select(
+        "app", "pod", "role", "time_ns", "cpu_usage_ns", "memory_bytes", "cpu_alloc_millicores", "memory_alloc_mib"))
+    sampled = lambda late, early: F.sum(F.when(
+        F.col("step") == SAMPLE, (F.col(late) - F.col(early)).cast("decimal(20,0)")))
+    greatest = [F.max(c).alias(c) for c in ("memory_bytes", "cpu_alloc_millicores", "memory_alloc_mib")]
+    pods = steps.groupBy("app", "role", "pod").agg(
+        sampled("cpu_usage_ns", "prev_counter").alias("used"), sampled("time_ns", "prev_time").alias("elapsed"), *greatest)
+    total = pods.groupBy("app", "role").agg(
+        F.count("elapsed").alias("pods"), F.sum("used").alias("used"), F.sum("elapsed").alias("elapsed"), *greatest)
+    mean = F.lit(1000.0) * F.col("used").cast("double") / F.col("elapsed").cast("double")
+    return total.where("pods > 0").select(
+        "app", "role", "pods", mean.alias("cpu_mean_millicores"), (mean / cpu_target).alias("suggested_cpu_millicores"),
+        F.ceil(F.col("memory_bytes") / BYTES_PER_MIB).alias("suggested_memory_mib"),
+        F.col("cpu_alloc_millicores").alias("current_cpu_millicores"),
+        F.col("memory_alloc_mib").alias("current_memory_mib"))
+
+
 SAMPLE_CSV_TEXT = ("timestamp", "app", "pod", "role")
 SAMPLE_CSV_NUMBERS = ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib")
 

@@ -63,6 +63,19 @@ def finished_steps(store: ParquetStore, run_id: str) -> set[str]:
     return done
 
 
+class MartReplacedError(RuntimeError):
+    """Another run replaced the mart, and the store keeps no earlier one."""
+
+
+def mart_of_run(store: ParquetStore, run_id: str) -> DataFrame:
+    """The mart as the refresh of `run_id` left it, whatever ran since."""
+    at = store.read(REFRESH_LOG_TABLE).where(F.col("run_id") == run_id).select("created_at", "rows_in_mart").first()
+    for mart in store.snapshots(MART_TABLE):
+        if not at.rows_in_mart or mart.where(F.col("refreshed_at") == F.lit(at.created_at)).limit(1).count():
+            return mart.where(F.col("refreshed_at") == F.lit(at.created_at))
+    raise MartReplacedError(f"The mart of run '{run_id}' is gone; start a new run")
+
+
 def run_pipeline(
     raw: DataFrame,
     store: ParquetStore,
@@ -103,7 +116,8 @@ def run_pipeline(
         raise StepInterrupted("stopped after mart")
 
     if "cluster" not in done:
-        cluster_mart(store.read(MART_TABLE), store, run, join(output_dir, "model_from_mart"),
+        mart = mart_of_run(store, run.run_id) if "mart" in done else store.read(MART_TABLE)
+        cluster_mart(mart, store, run, join(output_dir, "model_from_mart"),
                      contract, k, seed, fraction, source_table=MART_TABLE,
                      results_table=RESULTS_TABLE, url=getattr(store, "url", None))
     if stop_after == "cluster":

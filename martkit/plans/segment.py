@@ -9,6 +9,7 @@ one results row per cluster to the history table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,11 +23,15 @@ from martkit.functions.runs import Run
 from martkit.operators.clustering import (
     DEFAULT_MAX_ITER,
     DEFAULT_TOL,
+    SCALED_VECTOR,
+    assembler,
     assign_clusters,
+    fit_centres,
     fit_clusters,
     profile_clusters,
     require_rows,
     silhouette,
+    standardize,
 )
 from martkit.operators.columns import project_training
 from martkit.operators.history import refuse_bad_append
@@ -79,8 +84,9 @@ class Segmentation:
 
 def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: int = 42,
             fraction: float = 1.0, source_table: str = MART_TABLE,
-            max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> Segmentation:
-    """Fit, score and profile (no writes).
+            max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+            model: PipelineModel | None = None) -> Segmentation:
+    """Fit, score and profile (no writes); a `model` fitted before is used as it is.
 
     The training rows are persisted once (memory, spilling to disk) because
     the scaler, k-means, the silhouette and the profile each pass over them.
@@ -100,7 +106,7 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
     except ValueError:
         training.unpersist()
         raise
-    model = fit_clusters(training, contract, k, seed, max_iter, tol)
+    model = model or fit_clusters(training, contract, k, seed, max_iter, tol)
     assigned = assign_clusters(model, training)
     score = silhouette(assigned)
     spark = mart.sparkSession
@@ -114,6 +120,39 @@ def segment(mart: DataFrame, contract: Contract = NUTRITION, k: int = 5, seed: i
                         training)
 
 
+@dataclass(frozen=True)
+class Trial:
+    """A fit with one number of clusters, and how well it separates them."""
+
+    k: int
+    model: PipelineModel
+    cost: float
+    silhouette: float
+
+
+def try_cluster_counts(mart: DataFrame, counts: Iterable[int], contract: Contract = NUTRITION,
+                       seed: int = 42) -> list[Trial]:
+    """A fit for every number of clusters in `counts`. The rows are read,
+    standardised and kept once for all of them."""
+    packed = assembler(contract)
+    scaling, scaled = standardize(packed.transform(project_training(mart, contract).select(*contract.feature_names)))
+    vectors = scaled.select(SCALED_VECTOR).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trials = []
+        for k in counts:
+            centres = fit_centres(vectors, k, seed)
+            trials.append(Trial(k, PipelineModel([packed, scaling, centres]), centres.summary.trainingCost,
+                                silhouette(centres.transform(vectors))))
+        return trials
+    finally:
+        vectors.unpersist()
+
+
+def best_trial(trials: list[Trial]) -> Trial:
+    """The highest silhouette; of equal ones the fewest clusters."""
+    return max(trials, key=lambda t: (t.silhouette, -t.k))
+
+
 def cluster_mart(
     mart: DataFrame,
     store: ParquetStore,
@@ -128,11 +167,13 @@ def cluster_mart(
     url: str | None = None,
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = DEFAULT_TOL,
+    model: PipelineModel | None = None,
 ) -> DataFrame:
-    """Run the whole clustering job and return the appended results rows."""
+    """Run the whole clustering job and return the appended results rows. With
+    a `model` fitted before on the same rows, nothing is fitted anew."""
     if run_recorded(store, results_table, run.run_id):
         raise RunAlreadyRecordedError(f"Run id '{run.run_id}' is already in {results_table}")
-    seg = segment(mart, contract, k, seed, fraction, source_table, max_iter, tol)
+    seg = segment(mart, contract, k, seed, fraction, source_table, max_iter, tol, model)
     model_path = join(output_dir, "model")
     values = {
         "run_id": run.run_id,

@@ -25,7 +25,7 @@ from martkit.plans.oracle_sql import (
     sql_valid,
 )
 from martkit.plans.segment import cluster_mart as run_cluster_job
-from martkit.plans.segment import sample_rows, segment
+from martkit.plans.segment import best_trial, sample_rows, segment, try_cluster_counts
 from martkit.session import join, read_input, work_dir
 from martkit.sources.models import load_model, save_model
 from martkit.sources.tables import ParquetStore
@@ -197,6 +197,21 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.assign_clusters(loaded, new_rows).select("product_code", *FEATURES, cl.CLUSTER)
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits with 2 to 10 clusters side by side: centres (standardised space),
+    cost and silhouette. The best one's model is saved and its clusters join
+    the results history."""
+    root = work_dir(spark, "choose_cluster_count")
+    rows = typed_mart(spark, data_dir)
+    trials = try_cluster_counts(rows, range(2, 11), NUTRITION, SEED)
+    best = best_trial(trials)
+    run_cluster_job(rows, ParquetStore(spark, join(root, "tables")), new_run(), join(root, "model_from_mart"),
+                    NUTRITION, best.k, SEED, 1.0, source_table=MART_TABLE, model=best.model)
+    return spark.createDataFrame(
+        [(t.k, [c.tolist() for c in cl.kmeans_stage(t.model).clusterCenters()], t.cost, t.silhouette, t is best)
+         for t in trials], "k int, centres array<array<double>>, cost double, silhouette double, chosen boolean")
+
+
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed -> source table -> mart -> clustering in one session; returns
     this run's appended cluster rows."""

@@ -170,6 +170,25 @@ def utilisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 UTILISATION_REPORT_SQL = UTILISATION_SUMMARY_SQL
 
 
+def request_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested CPU and memory requests per application and role, for a mean
+    CPU use of 75 % of the request."""
+    return util.request_sizing(readings(spark, data_dir), cpu_target=0.75)
+
+
+REQUEST_SIZING_SQL = (
+    _STEPS_SQL
+    + f", sized AS (SELECT *, {_cpu_sql('cpu_request')} AS cpu, {_mem_sql('memory_request')} AS mem FROM steps), "
+    "used AS (SELECT app, role, count(DISTINCT pod) FILTER (step = 'sample') AS pods, "
+    "1000.0 * CAST(sum(cpu_usage_ns - prev_cpu) FILTER (step = 'sample') AS DOUBLE) "
+    "/ CAST(sum(time_ns - prev_time) FILTER (step = 'sample') AS DOUBLE) AS mean_cpu, "
+    "max(memory_bytes) AS bytes, max(cpu) AS cpu, max(mem) AS mem FROM sized GROUP BY app, role) "
+    "SELECT app, role, pods, mean_cpu AS cpu_mean_millicores, mean_cpu / 0.75 AS suggested_cpu_millicores, "
+    "CAST(ceil(bytes / 1048576.0) AS BIGINT) AS suggested_memory_mib, cpu AS current_cpu_millicores, "
+    "mem AS current_memory_mib FROM used WHERE pods > 0"
+)
+
+
 def sample_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampler's CSV rows per app: ticks, mean and max percentages."""
     return util.sample_csv_summary(read_input(spark, data_dir, SAMPLES_CSV))
@@ -183,11 +202,7 @@ SAMPLE_CSV_SUMMARY_SQL = (
     "timestamp IS NOT NULL AND app IS NOT NULL AND pod IS NOT NULL AND role IS NOT NULL AND "
     + " AND ".join(f"regexp_matches({c}, {_N})" for c in
                    ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib"))
-    + "), ticks AS (SELECT app, 100.0 * CAST(sum(CAST(c AS DECIMAL(38,3))) AS DOUBLE) "
-    "/ CAST(sum(CAST(ca AS DECIMAL(38,3))) AS DOUBLE) AS cpu_pct, "
-    "100.0 * CAST(sum(CAST(m AS DECIMAL(38,3))) AS DOUBLE) "
-    "/ CAST(sum(CAST(ma AS DECIMAL(38,3))) AS DOUBLE) AS memory_pct "
-    "FROM ok GROUP BY app, timestamp HAVING sum(CAST(ca AS DECIMAL(38,3))) <> 0 "
-    "AND sum(CAST(ma AS DECIMAL(38,3))) <> 0) "
+    + "), ticks AS (SELECT app, 100.0 * sum(c) / sum(ca) AS cpu_pct, 100.0 * sum(m) / sum(ma) AS memory_pct "
+    "FROM ok GROUP BY app, timestamp HAVING sum(ca) <> 0 AND sum(ma) <> 0) "
     + _SUMMARY_SELECT
 )

@@ -9,7 +9,7 @@ missing or extra columns is refused before anything is written.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +82,12 @@ class ParquetStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self._current(table) or self.path(table))
 
+    def snapshots(self, table: str) -> Iterator[DataFrame]:
+        """The table's complete snapshots, newest first."""
+        for number, complete in sorted(self._snapshots(table).items(), reverse=True):
+            if complete:
+                yield self.spark.read.parquet(join(self.path(table), f"{self.SNAPSHOT}{number:06d}"))
+
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replace the table with `df` as a whole snapshot."""
         number = max(self._snapshots(table), default=0) + 1
@@ -122,6 +128,10 @@ class JdbcStore:
                       .option("numPartitions", str(partitions or 4)))
         return reader.load()
 
+    def snapshots(self, table: str) -> Iterator[DataFrame]:
+        """The table as it is now; a database keeps no earlier ones."""
+        yield self.read(table)
+
     def exists(self, table: str) -> bool:
         try:
             self.read(table).schema

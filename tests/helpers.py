@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "product_feed", "typed_products", "pod_readings", "resource_samples", "dm_refresh_log",
     "dm_kmeans_clusters", "lineitem", "part", "events",
+    "source_snapshots",
 )
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from martkit.contract import NUTRITION, Contract, Feature
 from martkit.operators import clustering as cl
-from martkit.plans import segments
+from martkit.functions.runs import new_run
+from martkit.plans import pipeline, segments
 from martkit.sources.models import load_model, save_model
+from martkit.sources.tables import ParquetStore
 
 FEATURES = NUTRITION.feature_names
 PAIR = Contract(text=(), features=(Feature("a", -1e9, 1e9), Feature("b", -1e9, 1e9)))
@@ -132,15 +134,16 @@ def test_end_to_end_restart_counts(spark, sf_small):
         feed = spark.read.parquet(f"{sf_small}/product_feed.parquet").count()
         assert got["product_nutrition"] == feed
         assert got["dm_refresh_log"] == 1
-        assert 1 <= got["dm_kmeans_clusters"] <= 5
+        assert got["dm_product_nutrition"] == segments.loaded_feed(spark, sf_small).where(
+            segments.valid(NUTRITION)).count()
+        assert got["dm_kmeans_clusters"] == 5
 
 
 def test_cluster_assign_counts_equal_fit_sizes(spark, sf_small):
     sizes = {r.cluster_id: r.size for r in segments.kmeans_fit(spark, sf_small).collect()}
     labels = segments.cluster_assign(spark, sf_small)
     counts = {r.cluster_id: r["count"] for r in labels.groupBy("cluster_id").count().collect()}
-    assert sum(counts.values()) == segments.typed_mart(spark, sf_small).count()
-    assert set(counts) <= set(sizes)
+    assert counts == {c: n for c, n in sizes.items() if n}
 
 
 def test_score_with_saved_model_uses_saved_scaling(spark, sf_small):
@@ -156,7 +159,7 @@ def test_score_with_saved_model_uses_saved_scaling(spark, sf_small):
     z = (x - np.array(stats.means)) / np.array(stats.stds)
     nearest = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     # Same seed and data give the same fit; labels follow the saved centres.
-    assert (nearest == np.array([r.cluster_id for r in rows])).mean() > 0.99
+    assert (nearest == np.array([r.cluster_id for r in rows])).all()
 
 
 def test_sampled_profile_counts(spark, sf_mid):
@@ -180,3 +183,28 @@ def test_keyed_sample_ignores_partitioning(spark):
     ka = sorted(r.k for r in a.collect())
     assert ka == sorted(r.k for r in b.collect())
     assert abs(len(ka) - 2000) <= 4 * math.sqrt(0.09 * 20000) + 1
+
+
+def test_resumed_run_keeps_its_own_mart(spark, sf_small, scratch_dir):
+    feed = spark.read.parquet(f"{sf_small}/product_feed.parquet")
+    store, run = ParquetStore(spark, f"{scratch_dir}/tables"), new_run()
+    with pytest.raises(pipeline.StepInterrupted):
+        pipeline.run_pipeline(feed, store, run, f"{scratch_dir}/a", stop_after="mart")
+    pipeline.run_pipeline(feed.limit(200), store, new_run(), f"{scratch_dir}/b")
+    out = pipeline.run_pipeline(feed, store, run, f"{scratch_dir}/a", resume=True).collect()
+    log = store.read("dm_refresh_log").where(F.col("run_id") == run.run_id).first()
+    assert {r.rows_from_mart for r in out} == {log.rows_in_mart}
+
+
+def test_cluster_counts_side_by_side(spark, sf_small):
+    mart = segments.typed_mart(spark, sf_small).select(*FEATURES).collect()
+    x = np.array(mart, dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    rows = segments.choose_cluster_count(spark, sf_small).collect()
+    assert [r.k for r in rows] == list(range(2, 11))
+    assert [r.k for r in rows if r.chosen] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
+    for r in rows:
+        far = ((z[:, None, :] - np.array(r.centres)[None, :, :]) ** 2).sum(axis=2)
+        assert r.cost == pytest.approx(far.min(axis=1).sum(), rel=1e-9)
+        for i, centre in enumerate(r.centres):
+            assert np.allclose(z[far.argmin(axis=1) == i].mean(axis=0), centre, atol=1e-4)

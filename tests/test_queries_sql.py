@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import compare_with_sql
-from martkit.plans import history_reports, nutrition, segments, utilisation
+from martkit.plans import changes, history_reports, nutrition, segments, utilisation
 
 ORDERED = {"latest_refreshes", "latest_cluster_results", "latest_run_clusters",
            "cluster_run_history", "ordered_profile"}
@@ -28,7 +28,8 @@ JOBS = [
                        "run_metrics_json", "refresh_drop_trend"]),
     (utilisation, ["cpu_millicores", "memory_mib", "counter_rate", "rate_rejections",
                    "sample_utilisation", "tick_utilisation", "utilisation_summary",
-                   "utilisation_report", "sample_csv_summary"]),
+                   "utilisation_report", "sample_csv_summary", "request_sizing"]),
+    (changes, ["snapshot_changes"]),
 ]
 CASES = [(m, name) for m, names in JOBS for name in names]
 
