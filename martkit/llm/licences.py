@@ -10,6 +10,8 @@ match; a detection inside a longer one that began earlier is suppressed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,8 +25,9 @@ LATER = r"(?: or(?: at your option)?(?: any)? later(?: version)?)"
 
 
 def _rule(label: str, pattern: str, priority: int, confidence: float, phrase: bool = False) -> dict:
-    """A rule; its keyword is the first word of the pattern."""
-    return {"keyword": pattern.split(" ")[0], "label": label, "pattern": f"^(?:{pattern})(?= |$)",
+    """A rule; its keyword is the first word of the pattern, which is literal
+    and ends at a space or at a group."""
+    return {"keyword": re.split(r"[ (]", pattern)[0], "label": label, "pattern": f"^(?:{pattern})(?= |$)",
             "priority": priority, "confidence": confidence, "phrase": phrase}
 
 
@@ -40,7 +43,7 @@ def signature_rules(phrases: dict[str, str]) -> list[dict]:
             number = f"{major} {minor}" if minor else f"{major}(?: 0)?"
             tag = f"{label}-{major}.{minor or 0}"
             for start, sure in ((f"gnu {name}", 1.0), (label, 0.8), (f"{label}v{major}", 0.8)):
-                version = VERSION.format(number) if not start.endswith(f"v{major}") else f"(?: {minor})" * bool(minor)
+                version = VERSION.format(number) if not start.endswith(f"v{major}") else f" {minor}" if minor else "(?: 0)?"
                 rules += [_rule(f"{tag}-only", f"{start}{version}", 3, sure),
                           _rule(f"{tag}-or-later", f"{start}{version}{LATER}", 4, sure)]
     for parts in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):

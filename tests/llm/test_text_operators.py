@@ -3,6 +3,7 @@ plain versions. All rows, licence notices included, are made up here."""
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 import plain
 from martkit.llm.decontaminate import find_passages
-from martkit.llm.licences import scan_licences
+from martkit.llm.licences import scan_licences, signature_rules
 from martkit.llm.line_dedup import drop_shared_lines
 from martkit.llm.packing import fill, pack_documents
 from martkit.llm.simhash import near_duplicates
@@ -92,6 +93,31 @@ def test_licence_phrases_are_all_found(docs):
     assert labels[72].labels == "lgpl-2.1-only"
 
 
+def sample_of(pattern, whole):
+    """A text that `pattern` fits: with all its optional parts, or with none."""
+    text = re.sub(r"^\^|\(\?= \|\$\)$", "", pattern)
+    while found := re.search(r"\(\?:([^()]*)\)(\??)", text):
+        kept = "" if found[2] and not whole else found[1].split("|")[0]
+        text = text[:found.start()] + kept + text[found.end():]
+    return re.sub(r"(.)\?", r"\1" if whole else "", text)
+
+
+def test_every_licence_rule_fires(spark):
+    rules = signature_rules(PHRASES)
+    texts = [(i, sample_of(r["pattern"], whole)) for i, r in enumerate(rules) for whole in (False, True)]
+    out = scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), PHRASES).collect()
+    assert len(out) == 2 * len(rules)
+    assert [(rules[r.doc_id], r.labels) for r in out if rules[r.doc_id]["label"] not in r.labels.split(",")] == []
+
+
+def test_short_licence_names(spark):
+    expected = {"GPL-3.0-or-later": "gpl-3.0-or-later", "GPLv2 or later": "gpl-2.0-or-later",
+                "GPLv2.0 or later": "gpl-2.0-or-later", "LGPLv2.1": "lgpl-2.1-only", "CC0": "cc0-1.0",
+                "CC0 1.0": "cc0-1.0", "AGPL v3": "agpl-3.0-only", "GPL": "gpl"}
+    texts = spark.createDataFrame([(t, f"Released under {t}.") for t in expected], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in scan_licences(texts, PHRASES).collect()} == expected
+
+
 def test_search_matches_all_pairs(spark):
     rng = random.Random(1)
     vectors = [(i, [rng.choice([-1.0, -0.26, 0.0, 0.01, 0.5]) for _ in range(6)]) for i in range(300)]
