@@ -18,10 +18,25 @@ from martkit.llm.text import ascii_lower, stored
 WOMEN = r"(?:Mrs\.|Ms\.|Frau|Madame|Señora|Госпожа)"
 MEN = r"(?:Mr\.|Herr|Monsieur|Señor|Господин)"
 NAME = r" \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+#: Names that announce a secret, in any case and also as the end of a longer
+#: name: a password may be any word, the others have a digit or are long.
+PASSWORD = r"(?:passw(?:or)?d|passphrase|passwd|pwd)"
+SECRET = r"(?:token|secret|credentials?|(?:api|access|secret|private|auth|account|encryption|signing)[_ -]?key)"
+NO_PROSE = r"(?=[^\s\"']*\d|[^\s\"]{16})"
+
+
+def _values(name: str, checked: str) -> str:
+    """What `name` announces with ':' or '=', in quotes or open."""
+    after = r"(?<=(?i:" + name + r")[\"']?\s{0,3}[=:]\s{0,3}"
+    return (after + r'")' + checked + r'(?:[^\"\r\n]{6,}(?=\")|[^\s\"]{6,})|'
+            + after + r"')" + checked + r"(?:[^'\r\n]{6,}(?=')|[^\s']{6,})|" + after + ")" + checked + r"[^\s\"']{6,}")
+
+
 #: Kinds of entity in order: where two begin at one place, the first counts.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?:(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{16,}(?=\"))",
+    # The first look back is short, so that most places are given up at once.
+    "secret": r"(?<=[=:]\s{0,3}[\"']?)(?:" + _values(PASSWORD, "") + "|" + _values(SECRET, NO_PROSE) + ")",
     "cloud_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b",
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
