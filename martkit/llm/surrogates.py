@@ -32,15 +32,22 @@ def _values(name: str, checked: str) -> str:
             + after + r"')" + checked + r"(?:[^'\r\n]{6,}(?=')|[^\s']{6,})|" + after + ")" + checked + r"[^\s\"']{6,}")
 
 
+ADDRESS = r"\b(?:\d{1,3}\.){3}\d{1,3}\b"
+CARD = r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b"
+#: Ten digits after the codes that always have them; elsewhere groups up to 15
+#: digits in all, where none after a space begins another number's writing.
+PHONE = (r"(?:\+(?:[17]|91)(?:[ .-]?\(?\d\)?){10}\b(?!\.\d)|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
+         rf"(?:(?:[.-]?| (?!{ADDRESS}|{CARD}))\d{{2,4}}){{2}}(?:(?:[.-]?| (?!\d+\.\d|{CARD}))\d{{2,4}}){{0,2}}\b"
+         r"(?<!" + r"\d[ .()-]{0,2}" * 15 + r"\d))")
 #: Kinds of entity in order: where two begin at one place, the first counts.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     # The first look back is short, so that most places are given up at once.
     "secret": r"(?<=[=:]\s{0,3}[\"']?)(?:" + _values(PASSWORD, "") + "|" + _values(SECRET, NO_PROSE) + ")",
     "cloud_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b",
-    "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
-    "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
+    "phone": PHONE,
+    "address": ADDRESS,
+    "card": CARD,
     "woman": WOMEN + NAME,
     "man": MEN + NAME,
 }
