@@ -6,7 +6,7 @@ before the next begins, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.decontaminate import find_passages
@@ -19,10 +19,10 @@ from martkit.llm.toxicity import fit_toxicity, score_toxicity
 from martkit.session import join, read_input, work_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`docs` without the rows whose id is in `ids(doc_id)`."""
-    gone = stored(ids.select(F.col("doc_id").alias("_gone")))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+def _without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """`docs` without the rows whose `key` is in the one column of `keys`."""
+    gone = stored(keys.toDF("_gone"))
+    return docs.join(gone, key == F.col("_gone"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,15 +38,29 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, of the smallest id, from every near-duplicate group."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """One row, of the smallest id, from every near-duplicate group.
+
+    Rows are told apart by a number of their own, stored with them, so ids may
+    repeat or be null; a row without an id stays only if its group has none.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    groups = near_duplicates(rows, shingle=4, max_bits=4, id_col="_row")
+    members = stored(groups.join(rows.select("_row", order.alias("order")), "_row").select("_row", "component_id", "order"))
+    # Stored, so that the join below can split a large group over many tasks.
+    first = stored(members.groupBy(F.col("component_id").alias("_group")).agg(
+        F.min("order").alias("first"), F.count("*").alias("size")).where("size > 1"))
+    copies = members.join(first, F.col("component_id") == F.col("_group")).where(F.col("_row") != F.col("first._row"))
+    return _without(rows, F.col("_row"), copies.select("_row")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a ten-word passage of the benchmark."""
-    found = find_passages(docs, read_input(spark, sf_dir, "benchmark"), 10)
-    return _without(docs, found.where("contaminated"))
+    """Documents without a ten-word passage of the benchmark, judged by their
+    text alone, whatever their id."""
+    text_id = F.sha2("text", 256)
+    found = find_passages(docs.select(text_id.alias("text_id"), "text"), read_input(spark, sf_dir, "benchmark"), 10,
+                          id_col="text_id")
+    return _without(docs, text_id, found.where("contaminated").select("text_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
