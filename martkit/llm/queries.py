@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.alignment import align_tokenizers
+from martkit.llm.best_fit import pack_whole
 from martkit.llm.decontaminate import find_passages
 from martkit.llm.licences import scan_licences
 from martkit.llm.line_dedup import drop_shared_lines
@@ -30,9 +32,10 @@ LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apach
 QUERY_EVERY = 20
 
 
-def tokenizer_path() -> str:
-    """The word-level tokenizer in the folder that `TOKENIZER_DIR` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file, the word-level one by default, in the folder that
+    `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +99,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_input(spark, data_dir, "documents"), tokenizer_path(), 4096, 2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer cover
+    every document, with corpus-wide counts of the ids that meet."""
+    aligned = align_tokenizers(read_input(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                               tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in few sequences of 4096 tokens, only longer ones cut."""
+    pieces = pack_whole(read_input(spark, data_dir, "documents"), tokenizer_path(), 4096, 1)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
