@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -92,8 +92,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id
         array_to_vector("measures").alias("features"), "label")
     if taught.select("label").distinct().count() > 1:
         model = LogisticRegression(regParam=1e-4, maxIter=50).fit(taught)
-        scored = model.transform(rows.withColumn("features", array_to_vector("measures")))
-        rows = scored.withColumn("evidence", vector_to_array("probability")[1])
+        # Plain arithmetic, so that no model object is part of the plan.
+        weighted = [F.col("measures")[i] * float(w) for i, w in enumerate(model.coefficients)]
+        rows = rows.withColumn("evidence", 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept))))))
     else:
         rows = rows.withColumn("evidence", F.lit(0.5))
     rows = stored(rows.select("id", "site", "section", "evidence"))

@@ -80,8 +80,8 @@ def _linked(max_bits: int):
     def search(rows: pa.Table) -> pa.RecordBatch:
         columns = [rows.column(c).to_numpy() for c in ("pair", "bits", "part")]
         new = np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)]
-        prints, node = rows.column("print").to_numpy().view(np.uint64), rows.column("node").to_numpy()
-        label = bktree.joined(len(node), bktree.neighbours(prints, new.cumsum(), max_bits))
+        node = rows.column("print").to_numpy()
+        label = bktree.joined(len(node), bktree.neighbours(node.view(np.uint64), new.cumsum(), max_bits))
         moved = label != np.arange(len(node))
         return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[label[moved]])], ["a", "b"])
 
@@ -110,14 +110,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     digits) and `component_id`, the smallest id reachable over links.
 
     Null, empty and all-space texts have fingerprint zero and link like any
-    other. Rows without an id keep their component but never name one; a
-    component of only such rows is null. Repeated rows each give a row, and
+    other. Rows without an id link too, but never name a component; one of
+    only such rows is null. Repeated rows each give a row, and
     other columns are not read.
     """
     prints = stored(with_fingerprints(docs, shingle, id_col, text_col))
-    folded = stored(prints.groupBy("print").agg(F.min("id").alias("node")))
-    dealt = folded.where("node is not null").select("print", "node", F.explode(_shards(max_bits)).alias("s")).select(
-        "print", "node", "s.pair", "s.bits")
+    folded = stored(prints.groupBy("print").agg(F.min("id").alias("least")))
+    dealt = folded.select("print", F.explode(_shards(max_bits)).alias("s")).select("print", "s.pair", "s.bits")
     shard = ["pair", "bits"]
     sizes = dealt.groupBy(*shard).count()
     crowded = stored(sizes.where(F.col("count") > 2 * PART).select(
@@ -127,12 +126,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     meets = F.transform(others, lambda i: F.least(i, own) * F.col("parts") + F.greatest(i, own))
     at = (F.col("pair") == F.col("_pair")) & (F.col("bits") == F.col("_bits"))
     placed = dealt.join(crowded, at, "left").select(
-        "print", "node", *shard, F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(meets)).alias("part"))
+        "print", *shard, F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(meets)).alias("part"))
     together = placed.repartition(*shard, "part").sortWithinPartitions(*shard, "part")
     links = together.mapInArrow(_linked(max_bits), "a long, b long")
     groups = connected_components(links)
-    members = groups.withColumnRenamed("node", "member")
-    named = stored(folded.join(members, F.col("node") == F.col("member"), "left").select(
-        F.col("print").alias("_print"), F.coalesce("component", "node").alias("component_id")))
+    members = stored(folded.join(groups, F.col("print") == F.col("node"), "left").select(
+        "print", "least", F.coalesce("component", "print").alias("group")))
+    names = stored(members.groupBy(F.col("group").alias("_group")).agg(F.min("least").alias("component_id")))
+    named = stored(members.join(names, F.col("group") == F.col("_group")).select(
+        F.col("print").alias("_print"), "component_id"))
     return prints.join(named, F.col("print") == F.col("_print")).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -41,7 +41,9 @@ PHONE = (r"(?:\+(?:[17]|91)(?:[ .-]?\(?\d\)?){10}\b(?!\.\d)|\+\d{1,3}[ .-]?(?:\(
          r"(?<!" + r"\d[ .()-]{0,2}" * 15 + r"\d))")
 #: Kinds of entity in order: where two begin at one place, the first counts.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # Starts only where a run of letters starts and never gives letters back,
+    # so that long runs and hosts of very many parts take linear time.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # The first look back is short, so that most places are given up at once.
     "secret": r"(?<=[=:]\s{0,3}[\"']?)(?:" + _values(PASSWORD, "") + "|" + _values(SECRET, NO_PROSE) + ")",
     "cloud_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
@@ -83,7 +85,12 @@ def _number(digest: Column, place: int, below: int) -> Column:
 
 
 def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column) -> Column:
-    """A canonical form of the same kind and length, drawn from `digest`."""
+    """A canonical form of the same kind and length, drawn from `digest`.
+
+    Repeated attempts make it longer, so one is always free, even if the
+    corpus holds every entity of that length.
+    """
+    more = F.substring(F.reverse(digest), F.lit(1), (attempt / 2).cast("int"))
     script = F.when(canonical.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     person = F.lit(None).cast("string")
     for (gender, letters), names in GIVEN.items():
@@ -94,7 +101,8 @@ def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column)
         title = F.substring_index(canonical, " ", 1)
         person = F.when((kind == gender) & (script == letters),
                         F.concat_ws(" ", title, given, F.initcap(family))).otherwise(person)
-    octets = F.concat_ws(".", *[(_number(digest, 1 + 7 * i, 254) + 1).cast("string") for i in range(4)])
+    octets = F.concat_ws(".", *[(_number(digest, 1 + 7 * i, 254) + 1).cast("string") for i in range(4)],
+                         F.nullif(F.translate(more, "abcdef", "172839"), F.lit("")))
     # Character by character: a digit for a digit, a letter for a letter; what
     # names the kind (key prefix, country code, top-level domain) stays.
     fixed_head = F.when(kind == "cloud_key", 4).when(kind == "phone", 1).otherwise(0)
@@ -109,7 +117,10 @@ def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column)
     plain = F.concat(F.substring(canonical, F.lit(1), fixed_head),
                      F.substring(swapped, fixed_head + 1, F.length(canonical) - fixed_head - tail),
                      F.substring(canonical, F.length(canonical) - tail + 1, tail))
-    return F.when(kind.isin("woman", "man"), person).when(kind == "address", octets).otherwise(plain)
+    return (F.when(kind.isin("woman", "man"), person).when(kind == "address", octets)
+            .when(kind == "email", F.concat(F.translate(more, "0123456789", "ghkmnprstw"), plain))
+            .when(kind.isin("phone", "card"), F.concat(plain, F.translate(more, "abcdef", "172839")))
+            .otherwise(F.concat(plain, more)))
 
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
@@ -134,11 +145,13 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _poured(entity: Column, stand_in: Column, kind: Column) -> Column:
-    """The digits of `stand_in` in the punctuation of `entity`."""
+    """The digits of `stand_in` in the punctuation of `entity`, any further
+    ones at the end."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
-    poured = F.aggregate(F.split(entity, ""), start, lambda done, c: F.when(c.rlike("[0-9]"), F.struct(
+    done = F.aggregate(F.split(entity, ""), start, lambda done, c: F.when(c.rlike("[0-9]"), F.struct(
         F.concat(done["out"], F.substring(stand_in, done["at"], F.lit(1))).alias("out"), (done["at"] + 1).alias("at"))
-    ).otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["at"].alias("at"))))["out"]
+    ).otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["at"].alias("at"))))
+    poured = F.concat(done["out"], F.substring(stand_in, done["at"], F.length(stand_in)))
     return F.when(kind.isin("phone", "card"), poured).otherwise(stand_in)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 QUERIES_PER_BLOCK = 1024
-CANDIDATES_PER_BLOCK = 8192
+CANDIDATES_PER_BLOCK = 4096
 #: Candidates scored at once, so that the scores stay in a core's cache.
 CANDIDATES_AT_ONCE = 512
 
@@ -32,11 +32,11 @@ def scaled_terms(vector: Column, scale: int = 64) -> Column:
                   F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """`(number, ids, weights)`: `size` rows or so a block, dealt by id."""
+def _blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """`(number, rows)`, `size` rows or so a block, dealt by id; and how many."""
     count = max(1, -(-rows.count() // size))
     block = F.pmod(F.xxhash64("id"), F.lit(count)).alias("number")
-    return rows.groupBy(block).agg(F.collect_list(F.struct("id", "weights")).alias("rows"))
+    return rows.groupBy(block).agg(F.collect_list(F.struct("id", "weights")).alias("rows")), count
 
 
 def _dense(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +102,13 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     repeated id counts as one row per copy, among queries and candidates.
     """
     whole = "id is not null and weights is not null"
-    asked = _blocks(queries.where(whole), QUERIES_PER_BLOCK)
-    blocks = _blocks(candidates.where(whole), CANDIDATES_PER_BLOCK)
-    lots = asked.select(F.max("number")).first()[0]
-    numbers = F.sequence(F.lit(0), F.lit(lots)) if lots is not None else F.array().cast("array<bigint>")
-    dealt = blocks.select(F.col("rows").alias("others"), F.explode(numbers).alias("number"))
-    pairs = asked.join(dealt, "number").select("rows", "others")
+    asked, query_blocks = _blocks(queries.where(whole), QUERIES_PER_BLOCK)
+    dealt, other_blocks = _blocks(candidates.where(whole), CANDIDATES_PER_BLOCK)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    # Both numbers are the key, so the pairs of blocks spread over all tasks.
+    pairs = asked.select("rows", "number", every(other_blocks).alias("other")).join(
+        dealt.select(F.col("rows").alias("others"), F.col("number").alias("other"), every(query_blocks).alias("number")),
+        ["number", "other"]).select("rows", "others")
     best = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(

@@ -100,13 +100,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, id_
     out, chosen by the hash of their id; the model is fitted in one task.
 
     Rows without an id or label teach nothing; of a repeated id, one label and
-    every text count. With nothing to learn from, no text scores as toxic.
+    one text count. With nothing to learn from, no text scores as toxic.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~held_out(F.col(id_col)))
     chosen = (known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
-    sample = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_text", "_label")
+    sample = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).groupBy(
+        "_id", "_label").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batches = [b for b in batches if len(b)]

@@ -47,7 +47,7 @@ def _address(url: Column) -> Column:
 def _resolved(target: Column, url: Column) -> Column:
     """`target` as an absolute address, seen from the page at `url`."""
     site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    folder = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*(?:/[^/?#]*(?=/))*)", 1)
+    folder = F.concat(site, F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1))
     return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
             .when(target.startswith("/"), F.concat(site, target))

@@ -70,6 +70,30 @@ def test_near_duplicates_match_all_pairs(docs, shingle, bits):
     assert rows(out, "doc_id", "fingerprint", "component_id") == plain.simhash(ROWS, shingle, bits)
 
 
+def test_rows_without_id_link_others(spark):
+    """Texts 1 and 3 are near only through the one without an id."""
+    texts = {}
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(400)]
+    while len(texts) < 3:  # words are changed until the chain of distances fits
+        some = [" ".join(rng.choice(base) if rng.random() < share else w for w in base) for share in (0.0, 0.05, 0.1)]
+        a, b, c = (int(plain.simhash([(0, t)], 4, 0)[0][1], 16) for t in some)
+        if max((a ^ b).bit_count(), (b ^ c).bit_count()) < (a ^ c).bit_count():
+            texts = dict(zip((1, None, 3), some))
+            bits = max((a ^ b).bit_count(), (b ^ c).bit_count())
+    out = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, bits).collect()
+    assert {r.doc_id: r.component_id for r in out} == {1: 1, None: 1, 3: 1}
+
+
+def test_search_with_repeated_ids_and_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("martkit.llm.topk_search.QUERIES_PER_BLOCK", 3)
+    monkeypatch.setattr("martkit.llm.topk_search.CANDIDATES_PER_BLOCK", 7)
+    vectors = [(i, [float(i % 5), float(i % 7)]) for i in range(60)] + [(4, [9.0, 9.0]), (4, [9.0, 9.0])]
+    table = spark.createDataFrame(vectors, "id long, v array<double>").select("id", scaled_terms(F.col("v")).alias("weights"))
+    out = rows(search(table.where("id in (0, 20, 40)"), table, 5), "query_id", "rank", "vec_id", "score")
+    assert out == sorted(plain.top({0, 20, 40}, vectors, 5))
+
+
 def test_passages_match_every_window(spark, docs):
     items = [(3, ROWS[30][1]), (11, "the the the"), (2, None), (5, ""), (7, "MIT license"), (7, "x1"),
              (None, "beta gamma"), (20, ROWS[40][1]), (21, ROWS[40][1])]
