@@ -19,22 +19,35 @@ from martkit.llm.toxicity import fit_toxicity, score_toxicity
 from martkit.session import join, read_input, work_dir
 
 
-def _without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """`docs` without the rows whose `key` is in the one column of `keys`."""
+def _boxed(docs: DataFrame) -> DataFrame:
+    """`(row, doc_id, text)`: all columns but the text in the struct `row`, so
+    that none can clash with a name that a stage uses itself."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select(others.alias("row"), "doc_id", "text")
+
+
+def _unboxed(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` again, some of them `changed`."""
+    return rows.select(*[changed.get(c, F.col("text") if c == "text" else F.col("row")[c])
+                         .cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+
+
+def _without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """`rows` without those whose `key` is in the one column of `keys`."""
     gone = stored(keys.toDF("_gone"))
-    return docs.join(gone, key == F.col("_gone"), "left_anti")
+    return rows.join(gone, key == F.col("_gone"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     weights = fit_toxicity(docs, read_input(spark, sf_dir, "labels"))
-    return score_toxicity(docs, weights, 0.3).where("predicted = 0").select(*docs.columns)
+    return _unboxed(score_toxicity(_boxed(docs), weights, 0.3).where("predicted = 0"), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
-    kept = drop_shared_lines(docs, min_docs=10, min_chars=1)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = drop_shared_lines(_boxed(docs), min_docs=10, min_chars=1)
+    return _unboxed(kept, docs, n_chars=F.length("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, stored with them, so ids may
     repeat or be null; a row without an id stays only if its group has none.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = stored(_boxed(docs).withColumn("_row", F.monotonically_increasing_id()))
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
     groups = near_duplicates(rows, shingle=4, max_bits=4, id_col="_row")
     members = stored(groups.join(rows.select("_row", order.alias("order")), "_row").select("_row", "component_id", "order"))
@@ -51,7 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = stored(members.groupBy(F.col("component_id").alias("_group")).agg(
         F.min("order").alias("first"), F.count("*").alias("size")).where("size > 1"))
     copies = members.join(first, F.col("component_id") == F.col("_group")).where(F.col("_row") != F.col("first._row"))
-    return _without(rows, F.col("_row"), copies.select("_row")).select(*docs.columns)
+    return _unboxed(_without(rows, F.col("_row"), copies.select("_row")), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     text_id = F.sha2("text", 256)
     found = find_passages(docs.select(text_id.alias("text_id"), "text"), read_input(spark, sf_dir, "benchmark"), 10,
                           id_col="text_id")
-    return _without(docs, text_id, found.where("contaminated").select("text_id"))
+    return _unboxed(_without(_boxed(docs), text_id, found.where("contaminated").select("text_id")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
