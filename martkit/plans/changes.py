@@ -7,7 +7,7 @@ snapshots that the refreshes read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,6 +24,33 @@ DELETE = "delete"
 COPIES = 10_000
 
 
+def refresh_runs(snapshots: DataFrame) -> DataFrame:
+    """Every refresh with its place in order and the refresh after it."""
+    in_order = Window.orderBy("run_id")  # one row a refresh
+    return snapshots.select("run_id").distinct().select(
+        "run_id", F.row_number().over(in_order).alias("number"), F.lead("run_id").over(in_order).alias("next_run"))
+
+
+def mart_rows(snapshots: DataFrame, contract: Contract = NUTRITION) -> DataFrame:
+    """The mart of every run: its valid rows, typed and trimmed, with `_run`."""
+    numbers = {f: parse_number(f) for f in contract.feature_names}
+    rows = project_mart(snapshots.withColumns(numbers).withColumnRenamed("run_id", "_run"),
+                        Contract(keys=("_run", *contract.keys), text=contract.text, features=contract.features))
+    return rows.where(valid(contract))
+
+
+def mart_bags(snapshots: DataFrame, contract: Contract = NUTRITION) -> DataFrame:
+    """The distinct rows of every run's mart with `n`, their copies."""
+    return mart_rows(snapshots, contract).groupBy("_run", *contract.required).agg(F.count("*").alias("n"))
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Every row as often as its `times` say, in blocks that tasks can share."""
+    blocks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(COPIES))))
+    copies = F.sequence("_from", F.least(F.col("_from") + COPIES - 1, times))
+    return blocks.withColumn("_copy", F.explode(copies)).drop("_from", "_copy")
+
+
 def mart_changes(snapshots: DataFrame, contract: Contract = NUTRITION) -> DataFrame:
     """One row per mart row that a run added or removed against the run before
     it, by `run_id`; the first run adds all of its rows.
@@ -31,20 +58,12 @@ def mart_changes(snapshots: DataFrame, contract: Contract = NUTRITION) -> DataFr
     Marts are bags, so copies are counted. A row's count enters with its own
     run and leaves with the next: what is left of the two is the change.
     """
-    runs = snapshots.select("run_id").distinct()
-    following = runs.select("run_id", F.lead("run_id").over(Window.orderBy("run_id")).alias("next_run"))
-    numbers = {f: parse_number(f) for f in contract.feature_names}
-    rows = project_mart(snapshots.withColumns(numbers).withColumnRenamed("run_id", "_run"),
-                        Contract(keys=("_run", *contract.keys), text=contract.text, features=contract.features))
-    columns = contract.required
-    counted = rows.where(valid(contract)).groupBy("_run", *columns).agg(F.count("*").alias("n"))
+    following, columns = refresh_runs(snapshots), contract.required
     moves = F.array(F.struct(F.col("run_id"), F.col("n").alias("n")),
                     F.struct(F.col("next_run").alias("run_id"), (-F.col("n")).alias("n")))
-    moved = counted.join(following, F.col("_run") == F.col("run_id")).select(*columns, F.inline(moves))
+    moved = mart_bags(snapshots, contract).join(following, F.col("_run") == F.col("run_id")).select(*columns, F.inline(moves))
     changed = moved.where("run_id is not null").groupBy("run_id", *columns).agg(F.sum("n").alias("n")).where("n <> 0")
-    blocks = changed.withColumn("_from", F.explode(F.sequence(F.lit(1), F.abs("n"), F.lit(COPIES))))
-    copies = F.sequence("_from", F.least(F.col("_from") + COPIES - 1, F.abs("n")))
-    return blocks.withColumn("_copy", F.explode(copies)).select(
+    return repeated(changed, F.abs("n")).select(
         "run_id", F.when(F.col("n") > 0, INSERT).otherwise(DELETE).alias("change"), *columns)
 
 

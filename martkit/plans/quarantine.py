@@ -17,6 +17,7 @@ from martkit.session import read_input, work_dir
 from martkit.sources.tables import ParquetStore
 
 HISTORY_TABLE = "rejected_rows_history"
+REPORT_TABLE = "rejected_rows_shares"
 
 
 def rejected_by_run(snapshots: DataFrame, contract: Contract = NUTRITION) -> DataFrame:
@@ -44,8 +45,16 @@ def reason_shares(history: DataFrame, snapshots: DataFrame) -> DataFrame:
         "run_id", "reason", "rows", (F.col("rows") / F.col("source_rows")).alias("share"))
 
 
+def keep_rejected(snapshots: DataFrame, store: ParquetStore) -> DataFrame:
+    """Brings the history up to date, stores the report of its shares, and
+    returns the history."""
+    history = append_rejected(snapshots, store)
+    store.overwrite(reason_shares(history, snapshots), REPORT_TABLE)
+    return history
+
+
 def quarantine_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after all refreshes whose source snapshots are stored."""
-    store = ParquetStore(spark, work_dir(spark, "quarantine"))
-    columns = ["run_id", *NUTRITION.required]
-    return append_rejected(read_input(spark, data_dir, "source_snapshots").select(*columns), store)
+    """The history after all refreshes whose source snapshots are stored. The
+    shares of its reasons are stored beside it."""
+    return keep_rejected(read_input(spark, data_dir, "source_snapshots").select("run_id", *NUTRITION.required),
+                         ParquetStore(spark, work_dir(spark, "quarantine")))

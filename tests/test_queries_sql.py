@@ -7,7 +7,17 @@ import os
 import pytest
 
 from helpers import compare_with_sql
-from martkit.plans import changes, history_reports, nutrition, segments, utilisation
+from martkit.plans import (
+    changes,
+    drift,
+    history_reports,
+    nutrition,
+    peaks,
+    product_history,
+    segments,
+    usage_by_run,
+    utilisation,
+)
 
 ORDERED = {"latest_refreshes", "latest_cluster_results", "latest_run_clusters",
            "cluster_run_history", "ordered_profile"}
@@ -29,7 +39,8 @@ JOBS = [
     (utilisation, ["cpu_millicores", "memory_mib", "counter_rate", "rate_rejections",
                    "sample_utilisation", "tick_utilisation", "utilisation_summary",
                    "utilisation_report", "sample_csv_summary", "request_sizing"]),
-    (changes, ["snapshot_changes"]),
+    (changes, ["snapshot_changes"]), (product_history, ["product_history"]), (drift, ["segment_drift"]),
+    (peaks, ["peak_requests"]), (usage_by_run, ["usage_by_clustering_run"]),
 ]
 CASES = [(m, name) for m, names in JOBS for name in names]
 
