@@ -2,10 +2,14 @@
 
 Each detected entity is reduced to a canonical form (case and punctuation do
 not count), from which a secret key derives its stand-in: the same entity gets
-the same one wherever and however it is written, digits stay digits, letters
-stay letters, and people keep the gender of their title and their script.
-Stand-ins that two entities share, or that are themselves an entity of the
-corpus, are drawn again until none is left.
+the same one wherever and however it is written, digits stay digits and letters
+stay letters. Stand-ins that two entities share, or that are themselves an
+entity of the corpus, are drawn again until none is left.
+
+People are found by a title before their name. Given and family names have
+stand-ins of their own, of the same gender and script, so "Frau Petra Klein",
+"Frau Klein" and "Herr Klein" share a family name afterwards. Where a text names
+somebody with a title, it loses the same names without one as well.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from martkit.llm.text import ascii_lower, stored
 
 WOMEN = r"(?:Mrs\.|Ms\.|Frau|Madame|Señora|Госпожа)"
 MEN = r"(?:Mr\.|Herr|Monsieur|Señor|Господин)"
-NAME = r" \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++){0,3}"
+NAME = f" {WORD}(?: {WORD})?"
 #: Names that announce a secret, in any case and also as the end of a longer
 #: name: a password may be any word, the others have a digit or are long.
 PASSWORD = r"(?:passw(?:or)?d|passphrase|passwd|pwd)"
@@ -54,6 +59,11 @@ KINDS = {
     "man": MEN + NAME,
 }
 ENTITY = "|".join(KINDS.values())
+PERSON = f"(?:{WOMEN}|{MEN}){NAME}"
+#: For texts that name people: any word that may be a name is group 1.
+ENTITY_OR_WORD = rf"{ENTITY}|(?<![\p{{L}}\p{{M}}'’])({WORD})"
+#: Kinds of the single words of a name; a given name has its bearer's gender.
+NAMES = ("woman", "man", "family")
 GIVEN = {
     ("woman", "latin"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nina", "Sofia"],
     ("man", "latin"): ["Adam", "Daniel", "Felix", "Jonas", "Lukas", "Martin", "Oscar", "Victor"],
@@ -77,13 +87,30 @@ def kind_of(entity: Column) -> Column:
 def _canonical(entity: Column, kind: Column) -> Column:
     """What makes two writings one entity."""
     digits = F.regexp_replace(entity, r"\D", "")
-    return (F.when(kind.isin("phone", "card"), digits).when(kind == "email", ascii_lower(entity)).otherwise(entity))
+    return (F.when(kind.isin("phone", "card"), digits).when(kind == "email", ascii_lower(entity))
+            .when(kind.isin("word", *NAMES), F.initcap(entity)).otherwise(entity))
 
 
 def _number(digest: Column, place: int, below: int) -> Column:
     return F.conv(F.substring(digest, place, 6), 16, 10).cast("int") % below
 
 
+def _name(kind: Column, canonical: Column, digest: Column, attempt: Column) -> Column:
+    """A given name for a woman or man, or a family name, in the same script."""
+    script = F.when(canonical.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    name = F.lit(None).cast("string")
+    for letters, syllables in SYLLABLES.items():
+        parts = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(
+            F.array(*map(F.lit, syllables)), F.conv(F.substring(digest, 8 + i, F.lit(1)), 16, 10).cast("int")))
+        name = F.when((kind == "family") & (script == letters), F.initcap(F.array_join(parts, ""))).otherwise(name)
+        for gender in ("woman", "man"):
+            given = GIVEN[gender, letters]
+            longer = F.array_join(F.slice(parts, F.lit(1), attempt), "")
+            name = F.when((kind == gender) & (script == letters), F.concat(
+                F.array(*map(F.lit, given))[_number(digest, 1, len(given))], longer)).otherwise(name)
+    return name
+
+
 def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column) -> Column:
     """A canonical form of the same kind and length, drawn from `digest`.
 
@@ -91,16 +118,6 @@ def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column)
     corpus holds every entity of that length.
     """
     more = F.substring(F.reverse(digest), F.lit(1), (attempt / 2).cast("int"))
-    script = F.when(canonical.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    person = F.lit(None).cast("string")
-    for (gender, letters), names in GIVEN.items():
-        given = F.array(*map(F.lit, names))[_number(digest, 1, len(names))]
-        parts = F.array(*map(F.lit, SYLLABLES[letters]))
-        family = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(
-            parts, F.conv(F.substring(digest, 8 + i, F.lit(1)), 16, 10).cast("int"))), "")
-        title = F.substring_index(canonical, " ", 1)
-        person = F.when((kind == gender) & (script == letters),
-                        F.concat_ws(" ", title, given, F.initcap(family))).otherwise(person)
     octets = F.concat_ws(".", *[(_number(digest, 1 + 7 * i, 254) + 1).cast("string") for i in range(4)],
                          F.nullif(F.translate(more, "abcdef", "172839"), F.lit("")))
     # Character by character: a digit for a digit, a letter for a letter; what
@@ -117,7 +134,7 @@ def _stand_in(kind: Column, canonical: Column, digest: Column, attempt: Column)
     plain = F.concat(F.substring(canonical, F.lit(1), fixed_head),
                      F.substring(swapped, fixed_head + 1, F.length(canonical) - fixed_head - tail),
                      F.substring(canonical, F.length(canonical) - tail + 1, tail))
-    return (F.when(kind.isin("woman", "man"), person).when(kind == "address", octets)
+    return (F.when(kind.isin(*NAMES), _name(kind, canonical, digest, attempt)).when(kind == "address", octets)
             .when(kind == "email", F.concat(F.translate(more, "0123456789", "ghkmnprstw"), plain))
             .when(kind.isin("phone", "card"), F.concat(plain, F.translate(more, "abcdef", "172839")))
             .otherwise(F.concat(plain, more)))
@@ -152,32 +169,64 @@ def _poured(entity: Column, stand_in: Column, kind: Column) -> Column:
         F.concat(done["out"], F.substring(stand_in, done["at"], F.lit(1))).alias("out"), (done["at"] + 1).alias("at"))
     ).otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["at"].alias("at"))))
     poured = F.concat(done["out"], F.substring(stand_in, done["at"], F.length(stand_in)))
-    return F.when(kind.isin("phone", "card"), poured).otherwise(stand_in)
+    shouted = kind.isin(*NAMES) & (entity == F.upper(entity))
+    return F.when(kind.isin("phone", "card"), poured).when(shouted, F.upper(stand_in)).otherwise(stand_in)
+
+
+def _entities(texts: DataFrame) -> DataFrame:
+    """`(text_id, place, part, entity, kind, canonical, people)` of the distinct
+    `texts(text)`: a name is one place of several parts, its title first, and
+    all else is one part. `kind` is null for what stays as it is; `people` says
+    whether the text was searched for names without a title too."""
+    text, people = F.col("text"), F.col("text").rlike(PERSON)
+    found = F.when(people, F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(ENTITY_OR_WORD), 0).alias("entity"),
+        F.regexp_extract_all(text, F.lit(ENTITY_OR_WORD), 1).alias("word"))).otherwise(F.transform(
+            F.regexp_extract_all(text, F.lit(ENTITY), 0), lambda e: F.struct(e.alias("entity"), F.lit("").alias("word"))))
+    # In a step of its own, as it would else be worked out for every place again.
+    searched = texts.select(F.sha2("text", 256).alias("text_id"), people.alias("people"), found.alias("all"))
+    places = searched.select("text_id", "people", F.posexplode("all").alias("place", "found")).distinct()
+    kinds = places.select("text_id", "people", "place", F.col("found.entity").alias("whole"), F.when(
+        F.col("found.word") != "", "word").otherwise(kind_of(F.col("found.entity"))).alias("whole_kind"))
+    person, size = F.col("whole_kind").isin("woman", "man"), F.size(F.split("whole", " "))
+    parts = kinds.select("*", size.alias("size"), F.posexplode(
+        F.when(person, F.split("whole", " ")).otherwise(F.array("whole"))).alias("part", "entity"))
+    kind = F.when(~person, F.col("whole_kind")).when(F.col("part") == 0, None).when(
+        F.col("part") == F.col("size") - 1, "family").otherwise(F.col("whole_kind"))
+    parts = parts.select("text_id", "people", "place", "part", "entity", kind.alias("kind"))
+    parts = stored(parts.withColumn("canonical", _canonical(F.col("entity"), F.col("kind"))))
+    # A word that is a given name anywhere in a text is one throughout it.
+    names = parts.where(F.col("kind").isin(*NAMES)).groupBy("text_id", F.col("canonical").alias("name")).agg(
+        F.min(F.struct(F.col("kind") == "family", "place", "kind"))["kind"].alias("known"))
+    open_name = F.when(F.col("kind").isin("word", "family"), F.col("canonical"))
+    return parts.withColumn("name", open_name).join(names, ["text_id", "name"], "left").withColumn(
+        "kind", F.when(F.col("name").isNull(), F.col("kind")).otherwise(F.col("known"))).drop("name", "known")
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with every detected entity replaced; adds `n_replaced`.
 
+    A name with its title counts once, a name without one word by word.
     Null texts stay null and, like texts without entities, have 0 replaced.
     Repeated rows and rows without an id all stay; a column that happens to be
     named `n_replaced` is replaced. The same `key` gives the same stand-ins
     for the same corpus.
     """
     base = docs.drop("n_replaced")
-    texts = docs.select(F.col(text_col).alias("text"))
-    found = texts.select(F.sha2("text", 256).alias("text_id"), F.posexplode(
-        F.regexp_extract_all("text", F.lit(ENTITY), 0)).alias("place", "entity")).distinct()
-    named = found.withColumn("kind", kind_of(F.col("entity")))
-    named = stored(named.withColumn("canonical", _canonical(F.col("entity"), F.col("kind"))))
-    table = stored(stand_ins(named, key))
-    written = _poured(F.col("entity"), F.col("stand_in"), F.col("kind")).alias("new")
-    new = stored(named.join(table, ["kind", "canonical"]).groupBy("text_id").agg(
-        F.array_sort(F.collect_list(F.struct("place", written))).alias("found")))
+    found = stored(_entities(docs.select(F.col(text_col).alias("text"))))
+    table = stored(stand_ins(found.where("kind IS NOT NULL"), key))
+    written = F.coalesce(_poured(F.col("entity"), F.col("stand_in"), F.col("kind")), "entity").alias("new")
+    places = found.join(table, ["kind", "canonical"], "left").groupBy("text_id", "people", "place").agg(
+        F.array_sort(F.collect_list(F.struct("part", written))).alias("parts"), F.max(F.col("kind").isNotNull()).alias("hit"))
+    new = stored(places.groupBy("text_id", "people").agg(F.count_if("hit").alias("hits"), F.array_sort(F.collect_list(
+        F.struct("place", F.array_join("parts.new", " ").alias("new")))).alias("found")))
     rows = base.select(F.struct("*").alias("row"), F.sha2(text_col, 256).alias("own_text"))
     joined = rows.join(new, F.col("own_text") == F.col("text_id"), "left")
-    parts = F.arrays_zip(F.split(F.col("row")[text_col], ENTITY).alias("gap"), F.col("found.new").alias("new"))
+    text = F.col("row")[text_col]
+    gaps = F.when(F.col("people"), F.split(text, ENTITY_OR_WORD)).otherwise(F.split(text, ENTITY))
+    parts = F.arrays_zip(gaps.alias("gap"), F.col("found.new").alias("new"))
     fresh = F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.coalesce(p["new"], F.lit("")))), "")
     return joined.select(
         *[F.when(F.col("found").isNull(), F.col("row")[c]).otherwise(fresh).alias(c) if c == text_col
           else F.col("row")[c].alias(c) for c in base.columns],
-        F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_replaced"))
+        F.coalesce("hits", F.lit(0)).cast("long").alias("n_replaced"))
