@@ -2,7 +2,7 @@
 
 An exact set join on shingles with a prefix filter. Each benchmark item is cut
 into windows of consecutive words. The words of a window are ordered by how
-many documents hold them; as a window must occur whole, its rarest word is the
+often the documents use them; as a window must occur whole, its rarest word is the
 only prefix token needed. Documents emit a candidate only where such a word
 stands, with the words around it; length and position rule out windows that
 would reach over either end, and the rest are compared word by word.
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from martkit.llm.text import stored, words
 
-#: Distinct benchmark words that one pass over the documents looks for.
-WORDS_PER_PASS = 20_000
-#: Windows, at roughly 200 bytes each, that may be broadcast.
-BROADCAST_WINDOWS = 50_000
+#: Bytes of a table that may go to every task; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def item_windows(items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -31,15 +29,10 @@ def item_windows(items: DataFrame, window: int, id_col: str = "item_id", text_co
             .groupBy("gram").agg(F.collect_set("item").alias("items")))
 
 
-def _in_passes(tokens: DataFrame) -> list[list[str]]:
-    """The distinct words of `tokens(token)`, fetched in bounded lots."""
-    passes = max(1, -(-tokens.count() // WORDS_PER_PASS))
-    lot = F.pmod(F.xxhash64("token"), F.lit(passes))
-    return [[r.token for r in tokens.where(lot == i).select("token").collect()] for i in range(passes)]
-
-
-def _held(all_words: Column, tokens: list[str]) -> Column:
-    return F.filter(all_words, lambda w: w.isin(tokens))
+def _is_small(table: DataFrame, *texts: str) -> bool:
+    """Whether `table`, which holds mostly `texts`, may go to every task."""
+    size = table.agg(F.sum(F.octet_length(F.concat_ws(" ", *texts)) + 100)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id",
@@ -56,35 +49,31 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: s
     vocabulary = stored(grams.select(F.explode("gram").alias("token")).distinct())
     split = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_version"),
                         words(F.col(text_col)).alias("_words"))
-    held_in = None
-    for tokens in _in_passes(vocabulary):
-        part = (split.select(F.explode(F.array_distinct(_held(F.col("_words"), tokens))).alias("token"))
-                .groupBy("token").agg(F.count("*").alias("docs")))
-        held_in = part if held_in is None else held_in.union(part)
-    rarity = vocabulary.join(held_in, "token", "left").select("token", F.coalesce("docs", F.lit(0)).alias("docs"))
+    known = F.broadcast(vocabulary) if _is_small(vocabulary, "token") else vocabulary
+    # The outer forms of explode, as the others would split each text twice.
+    counts = split.select(F.explode_outer("_words").alias("token")).join(known, "token").groupBy("token").count()
+    rarity = vocabulary.join(counts, "token", "left").select("token", F.coalesce("count", F.lit(0)).alias("places"))
     placed = grams.select("gram", "items", F.posexplode("gram").alias("offset", "token")).join(rarity, "token")
     needed = stored(placed.groupBy("gram").agg(
-        F.first("items").alias("items"), F.min(F.struct("docs", "token", "offset")).alias("rarest")).select(
-        "gram", "items", F.size("gram").alias("length"), F.col("rarest.token").alias("token"),
-        F.col("rarest.offset").alias("offset")))
-    windows = F.broadcast(needed) if needed.count() <= BROADCAST_WINDOWS else needed
+        F.first("items").alias("items"), F.min(F.struct("places", "token", "offset")).alias("rarest")).select(
+        "gram", "items", F.size("gram").alias("length"), "rarest.token", "rarest.offset"))
 
-    hits = None
-    for number, tokens in enumerate(_in_passes(needed.select("token").distinct())):
-        places = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(tokens), i)), lambda i: i.isNotNull())
-        around = F.transform(places, lambda i: F.struct(
-            i.alias("at"), F.least(i, F.lit(window - 1)).alias("before"),
-            F.slice("_words", F.greatest(i - window + 2, F.lit(1)),
-                    F.least(i, F.lit(window - 1)) + window).alias("near")))
-        explode = F.explode if number else F.explode_outer
-        part = split.select("_id", "_version", F.size("_words").alias("n_words"), explode(around).alias("_at"))
-        hits = part if hits is None else hits.union(part)
-    first = F.col("_at.before") - F.col("offset")
-    fits = ((F.element_at("_at.near", F.col("_at.before") + 1) == F.col("token")) & (first >= 0)
-            & (first + F.col("length") <= F.size("_at.near")))
-    checked = hits.join(windows, fits & (F.slice("_at.near", F.greatest(first, F.lit(0)) + 1, F.col("length"))
-                                         == F.col("gram")), "left")
-    start = F.col("_at.at") - F.col("offset")
+    # An empty word before each text, which no window holds, keeps every document.
+    prefix = stored(needed.select("token").union(docs.sparkSession.range(1).select(F.lit(""))).distinct())
+    places = split.select("*", F.posexplode_outer(F.concat(F.array(F.lit("")), "_words")).alias("at", "token"))
+    before = F.least(F.col("at"), F.lit(window)) - 1
+    near = F.slice("_words", F.greatest(F.col("at") - before, F.lit(1)), F.greatest(before, F.lit(0)) + window)
+    around = ["_id", "_version", F.size("_words").alias("n_words"), "at", "token", before.alias("before"), near.alias("near")]
+    if _is_small(prefix, "token"):
+        hits = places.join(F.broadcast(prefix), "token").select(*around)
+    else:  # what goes through the shuffle is the words around each place, not the text
+        hits = places.select(*around).join(prefix, "token")
+    windows = needed.withColumnRenamed("token", "rarest")
+    first = F.col("before") - F.col("offset")
+    fits = (F.col("token") == F.col("rarest")) & (first >= 0) & (first + F.col("length") <= F.size("near"))
+    checked = hits.join(F.broadcast(windows) if _is_small(needed, "gram", "items") else windows, fits & (
+        F.slice("near", F.greatest(first, F.lit(0)) + 1, F.col("length")) == F.col("gram")), "left")
+    start = F.col("at") - F.col("offset")
     span = F.when(F.col("gram").isNotNull(), F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
     merged = checked.groupBy("_id", "_version").agg(
         F.first("n_words").cast("long").alias("n_words"), F.array_sort(F.collect_set(span)).alias("_spans"),

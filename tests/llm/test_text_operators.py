@@ -94,7 +94,9 @@ def test_search_with_repeated_ids_and_many_blocks(spark, monkeypatch):
     assert out == sorted(plain.top({0, 20, 40}, vectors, 5))
 
 
-def test_passages_match_every_window(spark, docs):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 2000, 0])
+def test_passages_match_every_window(spark, docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("martkit.llm.decontaminate.BROADCAST_BYTES", broadcast_bytes)
     items = [(3, ROWS[30][1]), (11, "the the the"), (2, None), (5, ""), (7, "MIT license"), (7, "x1"),
              (None, "beta gamma"), (20, ROWS[40][1]), (21, ROWS[40][1])]
     table = spark.createDataFrame(items, "item_id long, text string")
