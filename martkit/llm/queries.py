@@ -6,6 +6,7 @@ Each function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with personal data and secrets replaced by stand-ins."""
-    return replace_personal_data(read_input(spark, data_dir, "documents"), "corpus").select(
+    """Every document with personal data and secrets replaced by stand-ins.
+
+    The session's setting `spark.martkit.surrogateKey` keeps stand-ins alike from
+    run to run; without it each run draws a key of its own and forgets it.
+    """
+    key = spark.conf.get("spark.martkit.surrogateKey", None) or secrets.token_hex(32)
+    return replace_personal_data(read_input(spark, data_dir, "documents"), key).select(
         "doc_id", "text", "n_replaced")
 
 
