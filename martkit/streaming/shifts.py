@@ -124,7 +124,7 @@ def update_shifts(spark: SparkSession, batch_id: int, state: RateState, limits:
         # nothing before its first change, one without a usable state starts over.
         begin = F.when(F.col("known").isNull(), F.col("changed") - 1).otherwise(F.coalesce("resumed", F.lit(-1 << 63)))
         low = starts.agg(F.min(begin)).first()[0]
-        samples = current_samples(spark, state)
+        samples = current_samples(spark, state, pods=starts)
         if low is not None:
             samples = samples.where(F.col("time_ns") > low)
         later = samples.join(starts, KEYS).where(F.col("resumed").isNull() | (F.col("time_ns") > F.col("resumed")))
