@@ -30,14 +30,15 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", quote: str |
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False) -> str:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False,
+                    header: bool = True) -> str:
     """Write `df` as header + delimited lines, NULL as an empty field and no
     quoting, replacing what was at `path`. `single_file` is for small
     results only: it funnels every row through one task."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
-        .option("header", True)
+        .option("header", header)
         .option("sep", sep)
         .option("quote", "\u0000")
         .option("escape", "\u0000")
