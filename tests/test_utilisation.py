@@ -135,3 +135,11 @@ def test_counter_rate_property(spark, raw, slice_sec):
     rej = util.rate_rejections(df, slice_ns=slice_sec * S).collect()
     assert sum(r.samples for r in rej) == len(want)
     assert sum(r.readings for r in rej) == len(rows)
+
+
+def test_readings_are_sorted_by_time_slice_before_names(spark):
+    """Comparing the pods' long names for every pair of readings is slow."""
+    rows = spark.range(10).selectExpr("'a' AS app", "'p' AS pod", "id AS time_ns", "id AS cpu_usage_ns")
+    plan = util.reading_steps(rows)._jdf.queryExecution().executedPlan().toString()
+    sorts = [line.split("Sort [")[1] for line in plan.splitlines() if "Sort [" in line and "time_ns" in line]
+    assert sorts and all(s.startswith("_slice") for s in sorts)
